@@ -15,9 +15,10 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 
 
 def parse_duration(duration: str | int) -> int:
-    """'1 minute', '10 seconds', '5 minutes', '1 hour' or seconds -> microseconds."""
+    """'1 minute', '10 seconds', '5 minutes', '1 hour' -> microseconds; an int is
+    taken as microseconds already."""
     if isinstance(duration, int):
-        return duration * MICROS_PER_SECOND
+        return duration
     amount, unit = duration.strip().split()
     unit = unit.lower().rstrip("s")
     scale = {"microsecond": 1, "millisecond": 1000, "second": MICROS_PER_SECOND,
