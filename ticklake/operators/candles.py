@@ -161,3 +161,60 @@ def gap_filled(candles: DataFrame) -> DataFrame:
         F.when(filled, F.lit(0).cast("bigint")).otherwise(F.col("volume")).alias("volume"),
         F.when(filled, F.lit(0).cast("bigint")).otherwise(F.col("tick_count")).alias("tick_count"),
         filled.alias("filled"))
+
+
+def _rollup_sql(width_us: int) -> str:
+    from ticklake.operators.dedup import STORED_CANDLE_DEDUP_SQL
+    return f"""
+WITH d AS ({STORED_CANDLE_DEDUP_SQL}),
+b AS (SELECT *, epoch_us(window_start) // {width_us} * {width_us} AS s FROM d)
+SELECT ticker, make_timestamp(s) AS window_start, make_timestamp(s + {width_us}) AS window_end,
+       arg_min(open, window_start) FILTER (WHERE open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+       arg_max(close, window_start) FILTER (WHERE close IS NOT NULL) AS close,
+       CAST(sum(volume) AS BIGINT) AS volume, CAST(sum(tick_count) AS BIGINT) AS tick_count,
+       count(*) AS minutes
+FROM b GROUP BY ticker, s
+"""
+
+
+# Five-minute and hourly roll-ups of the de-duplicated stored candles (DuckDB).
+CANDLES_5M_ROLLUP_SQL = _rollup_sql(5 * MINUTE_US)
+CANDLES_HOURLY_ROLLUP_SQL = _rollup_sql(60 * MINUTE_US)
+
+# Daily bars per ticker and UTC date of window_start (DuckDB).
+DAILY_BARS_SQL = """
+WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker, window_start
+                                                       ORDER BY tick_count DESC) AS rn
+                          FROM stock_ohlcv_1m) WHERE rn = 1)
+SELECT ticker, CAST(window_start AS DATE) AS trade_date,
+       arg_min(open, window_start) FILTER (WHERE open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+       arg_max(close, window_start) FILTER (WHERE close IS NOT NULL) AS close,
+       CAST(sum(volume) AS BIGINT) AS volume, CAST(sum(tick_count) AS BIGINT) AS tick_count,
+       count(*) AS minutes
+FROM d GROUP BY ticker, CAST(window_start AS DATE)
+"""
+
+# Every minute per ticker and day between its first and last candle, gaps filled
+# from the latest earlier close (DuckDB).
+CANDLES_GAP_FILLED_SQL = """
+WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker, window_start
+                                                       ORDER BY tick_count DESC) AS rn
+                          FROM stock_ohlcv_1m) WHERE rn = 1 AND ticker IS NOT NULL),
+spans AS (SELECT ticker, CAST(window_start AS DATE) AS day, min(window_start) AS f, max(window_start) AS l
+          FROM d GROUP BY ALL),
+grid AS (SELECT ticker, day, unnest(generate_series(f, l, INTERVAL 1 MINUTE)) AS window_start FROM spans),
+j AS (SELECT g.ticker, g.day, g.window_start, d.open, d.high, d.low, d.close, d.volume, d.tick_count
+      FROM grid g LEFT JOIN d ON g.ticker = d.ticker AND g.window_start = d.window_start),
+c AS (SELECT *, last_value(close IGNORE NULLS) OVER (PARTITION BY ticker, day ORDER BY window_start
+                                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS carry
+      FROM j)
+SELECT ticker, window_start,
+       CASE WHEN tick_count IS NULL THEN carry ELSE open END AS open,
+       CASE WHEN tick_count IS NULL THEN carry ELSE high END AS high,
+       CASE WHEN tick_count IS NULL THEN carry ELSE low END AS low,
+       CASE WHEN tick_count IS NULL THEN carry ELSE close END AS close,
+       CASE WHEN tick_count IS NULL THEN 0 ELSE volume END AS volume,
+       CASE WHEN tick_count IS NULL THEN 0 ELSE tick_count END AS tick_count,
+       tick_count IS NULL AS filled
+FROM c
+"""

@@ -34,3 +34,12 @@ def keep_largest_count(candles: DataFrame, keys: Sequence[str] = ("ticker", "win
                        count_col: str = "tick_count") -> DataFrame:
     """One stored candle per key: the row with the largest tick count, unchanged."""
     return keep_latest(candles, list(keys), [F.col(count_col).desc_nulls_last()])
+
+
+# One stored candle per (ticker, minute): the row with the largest tick count (DuckDB).
+STORED_CANDLE_DEDUP_SQL = """
+SELECT ticker, window_start, window_end, open, high, low, close, volume, tick_count
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker, window_start ORDER BY tick_count DESC) AS rn
+      FROM stock_ohlcv_1m)
+WHERE rn = 1
+"""

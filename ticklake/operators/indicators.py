@@ -187,3 +187,121 @@ def freshness(candles: DataFrame) -> DataFrame:
     behind = F.floor((F.unix_seconds(newest.cast("timestamp"))
                       - F.unix_seconds(F.col("latest_end").cast("timestamp"))) / 60).cast("bigint")
     return per.select("ticker", "candles", "latest_end", behind.alias("behind_minutes"))
+
+
+_DEDUP = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker, window_start
+                                                    ORDER BY tick_count DESC) AS rn
+                       FROM stock_ohlcv_1m) WHERE rn = 1 AND ticker IS NOT NULL)"""
+
+# Log return of each close against the previous candle of the ticker that day (DuckDB).
+MINUTE_RETURNS_SQL = f"""
+WITH d AS {_DEDUP},
+r AS (SELECT ticker, window_start, close,
+             lag(close) OVER (PARTITION BY ticker, CAST(window_start AS DATE) ORDER BY window_start) AS prev_close
+      FROM d)
+SELECT ticker, window_start, close, prev_close,
+       CASE WHEN close > 0 AND NOT isnan(close) AND prev_close > 0 AND NOT isnan(prev_close)
+            THEN ln(close / prev_close) END AS log_return
+FROM r
+"""
+
+# Sample std-dev of log returns over the 30 minutes ending at each candle (DuckDB).
+ROLLING_VOLATILITY_30M_SQL = f"""
+WITH m AS ({MINUTE_RETURNS_SQL}),
+w AS (SELECT ticker, window_start,
+             count(log_return) OVER x AS returns, stddev_samp(log_return) OVER x AS sd
+      FROM m WINDOW x AS (PARTITION BY ticker, CAST(window_start AS DATE) ORDER BY window_start
+                          RANGE BETWEEN INTERVAL 29 MINUTE PRECEDING AND CURRENT ROW))
+SELECT ticker, window_start, returns, CASE WHEN returns >= 2 THEN sd END AS volatility FROM w
+"""
+
+# Mean of the usable closes over each candle and up to 19 before it that day (DuckDB).
+MOVING_AVERAGE_20_SQL = f"""
+WITH d AS {_DEDUP},
+u AS (SELECT *, CASE WHEN NOT isnan(close) THEN close END AS c FROM d)
+SELECT ticker, window_start, count(c) OVER x AS used, avg(c) OVER x AS sma_20
+FROM u WINDOW x AS (PARTITION BY ticker, CAST(window_start AS DATE) ORDER BY window_start
+                    ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+# Exponential moving average of the close, alpha = 2/21, as an explicit recursion (DuckDB).
+EMA_CLOSE_SQL = f"""
+WITH RECURSIVE d AS {_DEDUP},
+b AS (SELECT ticker, CAST(window_start AS DATE) AS day, window_start, close,
+             row_number() OVER (PARTITION BY ticker, CAST(window_start AS DATE) ORDER BY window_start) AS rn
+      FROM d),
+r AS (SELECT ticker, day, rn, window_start, close,
+             CASE WHEN close IS NOT NULL AND NOT isnan(close) THEN close END AS ema
+      FROM b WHERE rn = 1
+      UNION ALL
+      SELECT b.ticker, b.day, b.rn, b.window_start, b.close,
+             CASE WHEN b.close IS NULL OR isnan(b.close) THEN r.ema
+                  WHEN r.ema IS NULL THEN b.close
+                  ELSE 2.0 / 21 * b.close + (1 - 2.0 / 21) * r.ema END
+      FROM b JOIN r ON b.ticker = r.ticker AND b.day = r.day AND b.rn = r.rn + 1)
+SELECT ticker, window_start, close, ema FROM r
+"""
+
+_DAILY = """(SELECT ticker, CAST(window_start AS DATE) AS trade_date,
+                arg_min(open, window_start) FILTER (WHERE open IS NOT NULL) AS open,
+                arg_max(close, window_start) FILTER (WHERE close IS NOT NULL) AS close,
+                CAST(sum(volume) AS BIGINT) AS volume, CAST(sum(tick_count) AS BIGINT) AS tick_count
+         FROM """ + _DEDUP + """ AS d GROUP BY ALL)"""
+
+# Ten largest absolute daily moves per trading day (DuckDB).
+TOP_MOVERS_DAILY_SQL = f"""
+WITH b AS {_DAILY},
+p AS (SELECT trade_date, ticker, 100 * (close - open) / open AS pct_change FROM b
+      WHERE open > 0 AND close IS NOT NULL AND NOT isnan(close)),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY trade_date ORDER BY abs(pct_change) DESC, ticker) AS INTEGER)
+             AS rank FROM p)
+SELECT trade_date, rank, ticker, pct_change FROM r WHERE rank <= 10
+"""
+
+# Ten tickers with the most volume per trading day (DuckDB).
+MOST_ACTIVE_TICKERS_SQL = f"""
+WITH b AS {_DAILY},
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY trade_date ORDER BY volume DESC, ticker) AS INTEGER) AS rank
+      FROM b WHERE volume IS NOT NULL)
+SELECT trade_date, rank, ticker, volume, tick_count FROM r WHERE rank <= 10
+"""
+
+# Minutes whose volume exceeds mean + 3 population std of the previous 30 candles (DuckDB).
+VOLUME_SPIKE_ALERTS_SQL = f"""
+WITH d AS (SELECT * FROM {_DEDUP} WHERE volume IS NOT NULL),
+w AS (SELECT ticker, window_start, volume, count(volume) OVER x AS n, avg(volume) OVER x AS baseline_mean,
+             stddev_pop(volume) OVER x AS baseline_std
+      FROM d WINDOW x AS (PARTITION BY ticker ORDER BY window_start ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING))
+SELECT ticker, window_start, volume, baseline_mean, baseline_std FROM w
+WHERE n >= 10 AND volume > baseline_mean + 3 * baseline_std
+"""
+
+# Average share of daily volume per minute of the day (DuckDB).
+INTRADAY_VOLUME_PROFILE_SQL = f"""
+WITH r AS (SELECT ticker, window_start, volume, CAST(window_start AS DATE) AS day FROM {_DEDUP}
+           WHERE volume IS NOT NULL),
+t AS (SELECT ticker, day, sum(volume) AS total FROM r GROUP BY ALL HAVING sum(volume) > 0),
+n AS (SELECT ticker, count(*) AS nd FROM t GROUP BY ticker)
+SELECT r.ticker, CAST(hour(window_start) * 60 + minute(window_start) AS INTEGER) AS minute_of_day,
+       count(*) AS days, sum(volume / total) / any_value(nd) AS avg_share
+FROM r JOIN t USING (ticker, day) JOIN n USING (ticker) GROUP BY ALL
+"""
+
+# Share of minutes with a candle per ticker and day (DuckDB).
+CANDLE_COMPLETENESS_SQL = f"""
+WITH c AS (SELECT ticker, CAST(window_start AS DATE) AS trade_date, min(window_start) AS first_start,
+                  max(window_start) AS last_start, count(DISTINCT window_start) AS candles
+           FROM {_DEDUP} GROUP BY ALL)
+SELECT ticker, trade_date, first_start, last_start,
+       (epoch_us(last_start) - epoch_us(first_start)) // 60000000 + 1 AS span_minutes, candles,
+       candles / ((epoch_us(last_start) - epoch_us(first_start)) // 60000000 + 1) AS completeness
+FROM c
+"""
+
+# Per ticker: candles, latest window end, whole minutes behind the newest candle (DuckDB).
+GOLD_FRESHNESS_SQL = """
+WITH p AS (SELECT ticker, count(*) AS candles, max(window_end) AS latest_end FROM stock_ohlcv_1m GROUP BY ticker)
+SELECT ticker, candles, latest_end,
+       (epoch_us(max(latest_end) OVER ()) - epoch_us(latest_end)) // 60000000 AS behind_minutes
+FROM p
+"""

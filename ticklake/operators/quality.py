@@ -191,3 +191,74 @@ def lag_quantiles(decoded: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def late_tick_audit(decoded: DataFrame, delay: str = "10 seconds", width: str = "1 minute") -> DataFrame:
     """Ticks a streaming candle job drops as too late (see :mod:`ticklake.operators.lateness`)."""
     return lateness.late_ticks(decoded, delay, width)
+
+
+# Data-quality counts per (id, UTC trade date) over every raw row (DuckDB).
+TICK_QUALITY_REPORT_SQL = """
+SELECT id, CAST(timezone('UTC', event_time) AS DATE) AS trade_date, count(*) AS rows,
+       count(*) FILTER (WHERE price IS NULL) AS null_price,
+       count(*) FILTER (WHERE isnan(price)) AS nan_price,
+       count(*) FILTER (WHERE price <= 0 AND NOT isnan(price)) AS nonpositive_price,
+       count(*) FILTER (WHERE volume IS NULL) AS null_volume,
+       count(*) FILTER (WHERE volume < 0) AS negative_volume,
+       count(*) FILTER (WHERE event_time IS NULL) AS bad_time,
+       count(*) FILTER (WHERE exchange IS NULL) AS null_exchange,
+       count(*) FILTER (WHERE id <> upper(regexp_replace(id, '^\\s+|\\s+$', '', 'g'))) AS padded_or_lower_id
+FROM stock_ticks GROUP BY ALL
+"""
+
+# One row per (stored candle, broken rule) (DuckDB).
+GOLD_INVARIANT_VIOLATIONS_SQL = """
+WITH c AS (SELECT *, count(*) OVER (PARTITION BY ticker, window_start) AS n FROM stock_ohlcv_1m)
+SELECT ticker, window_start, tick_count, 'misaligned' AS rule FROM c WHERE epoch_us(window_start) % 60000000 <> 0
+UNION ALL SELECT ticker, window_start, tick_count, 'bad_end' FROM c
+  WHERE window_end <> window_start + INTERVAL 1 MINUTE
+UNION ALL SELECT ticker, window_start, tick_count, 'low_above' FROM c
+  WHERE (low > open AND NOT isnan(low) AND NOT isnan(open)) OR (low > close AND NOT isnan(low) AND NOT isnan(close))
+UNION ALL SELECT ticker, window_start, tick_count, 'high_below' FROM c
+  WHERE (high < open AND NOT isnan(high) AND NOT isnan(open))
+     OR (high < close AND NOT isnan(high) AND NOT isnan(close))
+UNION ALL SELECT ticker, window_start, tick_count, 'nan_price' FROM c
+  WHERE isnan(open) OR isnan(high) OR isnan(low) OR isnan(close)
+UNION ALL SELECT ticker, window_start, tick_count, 'bad_count' FROM c WHERE tick_count < 1
+UNION ALL SELECT ticker, window_start, tick_count, 'negative_volume' FROM c WHERE volume < 0
+UNION ALL SELECT ticker, window_start, tick_count, 'duplicate_key' FROM c WHERE n > 1
+"""
+
+# Groups of (id, raw_timestamp) with two or more distinct (price, volume, exchange) (DuckDB).
+TICK_CORRECTIONS_REPORT_SQL = """
+SELECT id, raw_timestamp, count(DISTINCT {'p': price, 'v': volume, 'e': exchange}) AS versions, count(*) AS rows,
+       min(ingested_at) AS first_ingested, max(ingested_at) AS last_ingested
+FROM stock_ticks GROUP BY ALL HAVING count(DISTINCT {'p': price, 'v': volume, 'e': exchange}) >= 2
+"""
+
+# Replayed raw rows per UTC hour of re-ingestion (DuckDB).
+BRONZE_REPLAY_REPORT_SQL = """
+WITH g AS (SELECT id, price, volume, raw_timestamp, exchange, event_time, ingested_at, count(*) AS n
+           FROM stock_ticks GROUP BY ALL),
+f AS (SELECT *, min(ingested_at) OVER (PARTITION BY id, price, volume, raw_timestamp, exchange, event_time) AS first
+      FROM g),
+r AS (SELECT *, n - CASE WHEN ingested_at = first THEN 1 ELSE 0 END AS replays FROM f)
+SELECT date_trunc('hour', timezone('UTC', ingested_at)) AS ingest_hour, CAST(sum(replays) AS BIGINT) AS replays,
+       max((epoch_us(ingested_at) - epoch_us(first)) // 1000000) AS lag_max_seconds
+FROM r WHERE replays > 0 GROUP BY 1
+"""
+
+# Payloads sent by two or more broker records (DuckDB).
+DUPLICATE_MESSAGE_REPORT_SQL = """
+WITH u AS (SELECT DISTINCT ON (record_id) * FROM tick_messages),
+g AS (SELECT value, count(*) AS copies, arg_min(record_id, (kafka_ts, record_id)) AS first_record_id,
+             min(kafka_ts) AS first_ts, max(kafka_ts) AS last_ts
+      FROM u WHERE value IS NOT NULL AND value <> '' GROUP BY value HAVING count(*) >= 2)
+SELECT first_record_id, copies, first_ts, last_ts, (epoch_us(last_ts) - epoch_us(first_ts)) // 1000 AS spread_ms
+FROM g
+"""
+
+# Per broker partition: offset range, missing offsets, re-landed rows (DuckDB).
+OFFSET_GAP_REPORT_SQL = """
+SELECT kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+       count(DISTINCT kafka_offset) AS records,
+       max(kafka_offset) - min(kafka_offset) + 1 - count(DISTINCT kafka_offset) AS missing,
+       count(*) - count(DISTINCT kafka_offset) AS relanded, min(kafka_ts) AS first_ts, max(kafka_ts) AS last_ts
+FROM tick_messages GROUP BY kafka_partition
+"""

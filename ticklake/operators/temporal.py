@@ -157,3 +157,41 @@ def first_last_seen(decoded: DataFrame) -> DataFrame:
                                   F.max("event_time").alias("last_seen"),
                                   F.count_distinct(F.to_date("event_time")).alias("days"),
                                   F.count(F.lit(1)).alias("ticks"))
+
+
+# Bronze as known at 2026-03-09 00:00:00 UTC (DuckDB).
+BRONZE_AS_OF_SQL = """
+SELECT * FROM stock_ticks WHERE ingested_at <= TIMESTAMPTZ '2026-03-09 00:00:00+00'
+"""
+
+# Bursts of each id's raw ticks separated by at least 60 s of silence (DuckDB).
+SESSION_ACTIVITY_BURSTS_SQL = """
+WITH r AS (SELECT id, event_time, volume FROM stock_ticks WHERE id IS NOT NULL AND event_time IS NOT NULL),
+s AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                       OR epoch(event_time) - epoch(lag(event_time) OVER w) >= 60 THEN 1 ELSE 0 END AS nb
+      FROM r WINDOW w AS (PARTITION BY id ORDER BY event_time)),
+b AS (SELECT *, sum(nb) OVER (PARTITION BY id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS bid FROM s)
+SELECT id, min(event_time) AS burst_start, max(event_time) + INTERVAL 60 SECOND AS burst_end,
+       count(*) AS ticks, CAST(sum(volume) AS BIGINT) AS volume
+FROM b GROUP BY id, bid
+"""
+
+# Raw ticks more than 5% away from the median of their id and minute (DuckDB).
+PRICE_OUTLIER_TICKS_SQL = """
+WITH r AS (SELECT id, event_time, ingested_at, price, date_trunc('minute', timezone('UTC', event_time)) AS m
+           FROM stock_ticks
+           WHERE id IS NOT NULL AND event_time IS NOT NULL AND price IS NOT NULL AND NOT isnan(price) AND price > 0),
+med AS (SELECT id, m, median(price) AS median FROM r GROUP BY ALL)
+SELECT id, event_time, ingested_at, price, median, (price - median) / median AS deviation
+FROM r JOIN med USING (id, m) WHERE abs(price - median) / median > 0.05
+"""
+
+# Price dispersion per (id, second) across two or more exchanges (DuckDB).
+CROSS_EXCHANGE_SPREAD_SQL = """
+SELECT id, event_time, count(DISTINCT exchange) AS exchanges, min(price) AS min_price, max(price) AS max_price,
+       max(price) - min(price) AS spread, 10000 * (max(price) - min(price)) / min(price) AS spread_bps
+FROM stock_ticks
+WHERE id IS NOT NULL AND event_time IS NOT NULL AND exchange IS NOT NULL
+  AND price IS NOT NULL AND NOT isnan(price) AND price > 0
+GROUP BY id, event_time HAVING count(DISTINCT exchange) >= 2
+"""

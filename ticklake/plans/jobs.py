@@ -567,3 +567,19 @@ def next_minute_direction_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return models.volume_forecast(_clean_candles(spark, folder))
+
+
+# Per ticker and minute: raw rows, distinct seconds and stored candle counts (DuckDB).
+RECONCILE_LAYERS_SQL = """
+WITH b AS (SELECT id AS ticker, date_trunc('minute', timezone('UTC', event_time)) AS window_start,
+                  count(*) AS bronze_ticks, count(DISTINCT raw_timestamp) AS silver_ticks
+           FROM stock_ticks WHERE event_time IS NOT NULL GROUP BY ALL),
+g AS (SELECT ticker, window_start, count(*) AS gold_rows, max(tick_count) AS gold_ticks
+      FROM stock_ohlcv_1m GROUP BY ALL)
+SELECT coalesce(b.ticker, g.ticker) AS ticker, coalesce(b.window_start, g.window_start) AS window_start,
+       coalesce(bronze_ticks, 0) AS bronze_ticks, coalesce(silver_ticks, 0) AS silver_ticks,
+       coalesce(gold_rows, 0) AS gold_rows, coalesce(gold_ticks, 0) AS gold_ticks,
+       coalesce(bronze_ticks, 0) - coalesce(silver_ticks, 0) AS duplicates,
+       coalesce(bronze_ticks, 0) - coalesce(gold_ticks, 0) AS missing_in_gold
+FROM b FULL OUTER JOIN g ON b.ticker IS NOT DISTINCT FROM g.ticker AND b.window_start = g.window_start
+"""

@@ -145,3 +145,10 @@ def quarantine(messages: DataFrame) -> DataFrame:
 def arrival_order() -> Column:
     """Sort key of arrival: broker time, then record id."""
     return F.struct(F.col("kafka_ts"), F.col("record_id"))
+
+
+# One row per landed record id (DuckDB).
+TOPIC_LANDING_DEDUP_SQL = """
+SELECT DISTINCT ON (record_id) record_id, topic, kafka_partition, kafka_offset, kafka_ts, msg_key, value
+FROM tick_messages
+"""
