@@ -20,7 +20,7 @@ from ticklake import schemas
 from ticklake.operators import candles as candle_ops
 from ticklake.operators import dedup, indicators, models, profile, quality, temporal
 from ticklake.plans import layers
-from ticklake.session import checkpoint_root, scratch_dir
+from ticklake.session import checkpoint_root, materialize, scratch_dir
 from ticklake.sources import landing, tables
 from ticklake.streaming import common
 from ticklake.streaming import gold as gold_stream
@@ -56,7 +56,7 @@ def decoded(spark: SparkSession, folder: str, extra: list[str] | None = None) ->
     return landing.decode_ticks(messages(spark, folder), extra)
 
 
-def _unique_name(namespace: str, table: str) -> str:
+def unique_table_name(namespace: str, table: str) -> str:
     """A fresh table name for a job run that must start from an empty table."""
     return f"{namespace}.{table}_{uuid.uuid4().hex[:8]}"
 
@@ -99,7 +99,7 @@ def silver_dedup_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_rerun_append(spark: SparkSession, folder: str) -> DataFrame:
     """The Silver insert run twice in append mode into one fresh table."""
-    target = _unique_name("silver", "stock_ticks_clean_rerun")
+    target = unique_table_name("silver", "stock_ticks_clean_rerun")
     bronze = bronze_table(spark, folder)
     layers.run_silver(spark, bronze, target, mode="append")
     layers.run_silver(spark, bronze, target, mode="append")
@@ -119,18 +119,18 @@ def gold_candles_event_order(spark: SparkSession, folder: str) -> DataFrame:
 def medallion_chained(spark: SparkSession, folder: str) -> DataFrame:
     """Messages -> Bronze -> Silver -> Gold, so duplicates do not count."""
     return layers.run_medallion(spark, messages(spark, folder),
-                                _unique_name("bronze", "stock_ticks_chain"),
-                                _unique_name("silver", "stock_ticks_clean_chain"),
-                                _unique_name("gold", "stock_ohlcv_1m_chain"))
+                                unique_table_name("bronze", "stock_ticks_chain"),
+                                unique_table_name("silver", "stock_ticks_clean_chain"),
+                                unique_table_name("gold", "stock_ohlcv_1m_chain"))
 
 
 def gold_rebuild_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Full candle history rebuilt from Bronze; replaces the Gold minutes it covers."""
-    fresh = layers.candles_from_bronze(bronze_table(spark, folder)).checkpoint()
-    target = _unique_name("gold", "stock_ohlcv_1m_rebuilt")
+    fresh = materialize(layers.candles_from_bronze(bronze_table(spark, folder)), "gold-rebuild")
+    target = unique_table_name("gold", "stock_ohlcv_1m_rebuilt")
     tables.create_table(spark, target, schemas.GOLD)
     tables.append(stored_candles(spark, folder), target)
-    merged = layers.replace_candles(spark.table(target), fresh).checkpoint()
+    merged = materialize(layers.replace_candles(spark.table(target), fresh), "gold-rebuild-merged")
     tables.overwrite(merged, target)
     return fresh
 
@@ -138,8 +138,8 @@ def gold_rebuild_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
 def gold_late_candle_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stored candles merged with candles recomputed from Bronze, one row per key."""
     fresh = layers.candles_from_bronze(bronze_table(spark, folder))
-    merged = layers.replace_candles(stored_candles(spark, folder), fresh).checkpoint()
-    target = _unique_name("gold", "stock_ohlcv_1m_merged")
+    merged = materialize(layers.replace_candles(stored_candles(spark, folder), fresh), "gold-upsert")
+    target = unique_table_name("gold", "stock_ohlcv_1m_merged")
     tables.create_table(spark, target, schemas.GOLD)
     tables.overwrite(merged, target)
     return spark.table(target)
@@ -154,7 +154,7 @@ def silver_merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Silver built from rows ingested before the split instant, then merged with the rest."""
     bronze = bronze_table(spark, folder)
     split = _instant(SPLIT_INSTANT)
-    target = _unique_name("silver", "stock_ticks_merged")
+    target = unique_table_name("silver", "stock_ticks_merged")
     stream_layers.create_merged_silver(spark, target)
     stream_layers.merge_into_silver(spark, bronze.where(F.col("ingested_at") < split), target)
     stream_layers.merge_into_silver(spark, bronze.where(F.col("ingested_at") >= split), target)
@@ -163,7 +163,7 @@ def silver_merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_partitioned_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze rewritten into a table partitioned by event date."""
-    target = _unique_name("bronze", "stock_ticks_by_date")
+    target = unique_table_name("bronze", "stock_ticks_by_date")
     schema = T.StructType([*schemas.BRONZE.fields, T.StructField("event_date", T.DateType())])
     tables.create_table(spark, target, schema, partition_by=["event_date"])
     rows = bronze_table(spark, folder).withColumn("event_date", F.to_date("event_time"))
@@ -197,7 +197,7 @@ def _stream_dirs(spark: SparkSession, name: str) -> str:
 def bronze_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze as a stream from the earliest record, drained to the end."""
     base = _stream_dirs(spark, "bronze-stream")
-    target = _unique_name("bronze", "stock_ticks_stream")
+    target = unique_table_name("bronze", "stock_ticks_stream")
     records = landing.read_message_stream(spark, folder)
     q = stream_layers.start_bronze_stream(spark, records, target, f"{base}/checkpoint",
                                           trigger="available-now")
@@ -226,7 +226,7 @@ def stream_late_side_output(spark: SparkSession, folder: str) -> DataFrame:
 def stream_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze and Gold consuming the same topic independently, each from the earliest record."""
     base = _stream_dirs(spark, "fanout")
-    bronze_target = _unique_name("bronze", "stock_ticks_fanout")
+    bronze_target = unique_table_name("bronze", "stock_ticks_fanout")
     paths = gold_stream.GoldStreamPaths(f"{base}/gold-checkpoint", f"{base}/candles", f"{base}/late")
     q1 = stream_layers.start_bronze_stream(spark, landing.read_message_stream(spark, folder),
                                            bronze_target, f"{base}/bronze-checkpoint",
@@ -247,7 +247,7 @@ def late_tick_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_batch_candle_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Batch candles against the candles the stream writes, per key where they differ."""
-    ticks = decoded(spark, folder).checkpoint()
+    ticks = materialize(decoded(spark, folder), "decoded")
     batch = layers.gold_candles(ticks)
     stream = gold_stream.final_candles(ticks)
     return candle_diff(batch, stream)
@@ -274,7 +274,7 @@ def candle_diff(batch: DataFrame, stream: DataFrame) -> DataFrame:
 def silver_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Silver kept as a stream over Bronze by merging each micro-batch by key."""
     base = _stream_dirs(spark, "silver-stream")
-    target = _unique_name("silver", "stock_ticks_stream")
+    target = unique_table_name("silver", "stock_ticks_stream")
     source = (spark.readStream.schema(schemas.BRONZE)
               .option("pathGlobFilter", f"{STOCK_TICKS}*.parquet").parquet(folder))
     q = stream_layers.start_silver_stream(spark, source, target, f"{base}/checkpoint",
@@ -297,7 +297,7 @@ def stream_gold_from_silver(spark: SparkSession, folder: str) -> DataFrame:
 def stream_vwap_running(spark: SparkSession, folder: str) -> DataFrame:
     """Running VWAP per ticker and day, kept by a stream."""
     base = _stream_dirs(spark, "vwap-stream")
-    target = _unique_name("gold", "vwap_running")
+    target = unique_table_name("gold", "vwap_running")
     q = monitors.start_vwap_stream(spark, landing.read_message_stream(spark, folder), target,
                                    f"{base}/checkpoint", trigger="available-now")
     common.run_to_end(q)
@@ -316,7 +316,7 @@ def stream_dedup_retries(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ticker_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps of more than five minutes between a ticker's ticks within a day, kept by a stream."""
     base = _stream_dirs(spark, "silence-stream")
-    seconds = _unique_name("gold", "tick_seconds")
+    seconds = unique_table_name("gold", "tick_seconds")
     q = monitors.start_silence_stream(spark, landing.read_message_stream(spark, folder), seconds,
                                       f"{base}/alerts", f"{base}/checkpoint", trigger="available-now")
     common.run_to_end(q)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ticklake import schemas
 from ticklake.operators import candles, dedup
+from ticklake.session import materialize
 from ticklake.sources import landing, tables
 
 
@@ -85,7 +86,7 @@ def run_gold(spark: SparkSession, messages: DataFrame, target: str = schemas.GOL
              root: str | None = None) -> DataFrame:
     """Compute candles from the landed records and append them to Gold; returns them."""
     tables.create_table(spark, target, schemas.GOLD, root, properties={"layer": "gold"})
-    result = gold_candles(landing.decode_ticks(messages)).checkpoint()
+    result = materialize(gold_candles(landing.decode_ticks(messages)), "gold-run")
     tables.append(result, target)
     return result
 
@@ -105,14 +106,15 @@ def run_medallion(spark: SparkSession, messages: DataFrame, bronze: str = schema
     for name, schema in ((bronze, schemas.BRONZE), (silver, schemas.SILVER), (gold, schemas.GOLD)):
         tables.create_table(spark, name, schema, root)
     clock = tables.clock_literal(spark)
-    decoded = landing.decode_ticks(messages).checkpoint()
+    decoded = materialize(landing.decode_ticks(messages), "medallion-decoded")
     tables.append(bronze_rows(decoded, clock), bronze)
 
-    latest = dedup.keep_latest(decoded, ["id", "timestamp"],
-                               [F.col("kafka_ts").desc(), F.col("record_id").desc()]).checkpoint()
+    latest = materialize(dedup.keep_latest(decoded, ["id", "timestamp"],
+                                           [F.col("kafka_ts").desc(), F.col("record_id").desc()]),
+                         "medallion-silver")
     tables.overwrite(latest.select(F.col("id").alias("ticker"), "price", "volume", "event_time",
                                    "exchange", clock.alias("processed_at")), silver)
-    result = candles.tumbling_candles(latest).checkpoint()
+    result = materialize(candles.tumbling_candles(latest), "medallion-gold")
     tables.append(result, gold)
     return result
 

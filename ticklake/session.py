@@ -67,3 +67,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run's output."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str = "stage"):
+    """Compute ``df`` once into Parquet under the shared checkpoint folder; read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan a single
+    time (a reliable RDD checkpoint of an unpersisted plan runs it twice), and
+    the stored copy survives the loss of any executor.
+    """
+    return stage(df, name)[0]
+
+
+def stage(df, name: str = "stage"):
+    """:func:`materialize` that also returns the folder, for callers that remove it later."""
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created (e.g. a per-batch stage), through Hadoop's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -101,12 +101,28 @@ def with_parsed(messages: DataFrame) -> DataFrame:
     return messages.withColumn("_parsed", decode.parse_message(F.col("value")))
 
 
+def spread_thin_input(df: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer splits than there are cores.
+
+    JSON parsing is CPU-bound.  A large input arrives in many splits and is
+    returned unchanged (no shuffle); a small file stored as one row group would
+    otherwise be parsed by a single task while the other cores idle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def decode_records(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Decoded ticks of the records whose value is a JSON object, one per input row.
 
     Copies are not collapsed here; see :func:`decode_ticks`.  ``extra`` names
     further landed columns to carry along.
     """
+    messages = spread_thin_input(messages)
     parsed = decode.parse_message(F.col("value"))
     extra_cols = [F.col(c) for c in (extra or [])]
     rows = messages.select(F.col("record_id"), F.col("kafka_ts"), *extra_cols,
@@ -133,6 +149,7 @@ def decode_ticks(messages: DataFrame, extra: list[str] | None = None,
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Every landed record whose message yields no tick, with the reason."""
+    messages = spread_thin_input(messages)
     parsed = decode.parse_message(F.col("value"))
     rows = messages.select("record_id", "kafka_partition", "kafka_offset", "kafka_ts",
                            "value", parsed.alias("_p"))

@@ -10,6 +10,7 @@ fully qualified names; the job code does not change.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,3 +94,32 @@ def clock_literal(spark: SparkSession) -> F.Column:
     """
     now = spark.sql("SELECT date_trunc('millisecond', current_timestamp()) AS t").first()["t"]
     return F.lit(now).cast("timestamp")
+
+
+def compact_table(spark: SparkSession, name: str, rows_per_file: int = 5_000_000) -> str:
+    """Rewrite a table's files into fewer, larger ones and swap them in atomically.
+
+    The rows are written to a new folder beside the current one, then the
+    catalog entry is pointed at it with one ``ALTER TABLE ... SET LOCATION``:
+    a reader resolves either the old or the new file set, never a mix.  The
+    old files are left in place for readers still using them; the old
+    location is returned so that a retention job can remove it later.
+    Partitioned tables keep their partitioning; each partition is rewritten.
+    """
+    old = table_location(spark, name)
+    df = spark.table(name)
+    rows = df.count()
+    files = max(1, -(-rows // rows_per_file))
+    parts = [r["col_name"] for r in spark.sql(f"DESCRIBE TABLE {name}").collect()]
+    partition_cols = parts[parts.index("# Partition Information") + 2:] if "# Partition Information" in parts else []
+    new = f"{old.rstrip('/')}_compacted_{uuid.uuid4().hex[:8]}"
+    writer = df.repartition(files, *partition_cols) if partition_cols else df.repartition(files)
+    out = writer.write.mode("errorifexists")
+    if partition_cols:
+        out = out.partitionBy(*partition_cols)
+    out.parquet(new)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{new}'")
+    if partition_cols:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+    spark.catalog.refreshTable(name)
+    return old

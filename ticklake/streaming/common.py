@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ticklake.operators import dedup
+from ticklake.session import materialize
 
 DEFAULT_TRIGGER = "60 seconds"
 
@@ -83,7 +84,7 @@ def merge_by_key(spark: SparkSession, table: str, incoming: DataFrame, keys: Seq
     source_order = F.col("_src").desc() if incoming_wins else F.col("_src").asc()
     merged = dedup.keep_latest(both, list(keys), [*order_by, source_order]).drop("_src")
     # Materialise before overwriting: the result is computed from the same table.
-    merged = merged.checkpoint()
+    merged = materialize(merged, "merge")
     insert_overwrite_partitions(merged.select(*stored.columns), table)
 
 

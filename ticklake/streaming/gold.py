@@ -37,6 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticklake import schemas
 from ticklake.functions import candle, timefn
 from ticklake.operators import lateness
+from ticklake.session import materialize, remove_own, stage
 from ticklake.sources import landing
 from ticklake.streaming import common
 
@@ -107,39 +108,52 @@ def finished_candles(partials: DataFrame, width_us: int) -> DataFrame:
 
 def process_batch(spark: SparkSession, records: DataFrame, batch_id: int, paths: GoldStreamPaths,
                   delay_us: int, width_us: int) -> None:
-    """Advance the Gold stream by one micro-batch of landed records."""
+    """Advance the Gold stream by one micro-batch of landed records.
+
+    The batch's decoded ticks are staged once (the streaming source and its
+    de-duplication run a single time per batch); everything else reads the
+    stage or the small state.  An empty batch changes nothing.
+    """
     ticks = landing.decode_records(records).dropDuplicates(["record_id"])
-    ticks = ticks.where(F.col("event_time").isNotNull())
-    prev = common.latest_batch_before(spark, paths.meta, batch_id)
-    prior_max = None
-    if prev is not None:
-        prior_max = (spark.read.parquet(paths.meta).where(F.col("batch_id") == prev)
-                     .first()["max_event_us"])
-    classified = lateness.classify_late(ticks, delay_us, width_us, prior_max).checkpoint()
-    batch_max = classified.agg(F.max("_et_us").alias("m")).first()["m"]
-    if batch_max is None and prev is None:
-        return
-    new_max = max(v for v in (prior_max, batch_max) if v is not None)
-    watermark_us = new_max - delay_us
-
-    fresh = partial_candles(classified.where(~F.col("is_late")), width_us)
-    if prev is not None:
-        stored = common.read_or_none(spark, f"{paths.state}/batch_id={prev}")
-        if stored is not None:
-            fresh = fresh.unionByName(stored)
-    merged = merge_partials(fresh).checkpoint()
-
-    closes = F.col("start_us") + F.lit(width_us) <= F.lit(watermark_us)
-    emitted = finished_candles(merged.where(closes), width_us).withColumn("batch_id", F.lit(batch_id))
-    common.overwrite_partitions(emitted, paths.candles, ["batch_id"])
-
-    late = lateness_rows(classified.where("is_late")).withColumn("batch_id", F.lit(batch_id))
-    common.overwrite_partitions(late, paths.late, ["batch_id"])
-
-    still_open = merged.where(~closes).withColumn("batch_id", F.lit(batch_id))
-    common.overwrite_partitions(still_open, paths.state, ["batch_id"])
-    meta = spark.createDataFrame([(int(new_max), int(batch_id))], _META_SCHEMA)
-    common.overwrite_partitions(meta, paths.meta, ["batch_id"])
+    ticks, ticks_path = stage(ticks.where(F.col("event_time").isNotNull()), f"gold-batch-{batch_id}")
+    staged = [ticks_path]
+    try:
+        if not ticks.take(1):
+            return
+        prev = common.latest_batch_before(spark, paths.meta, batch_id)
+        prior_max = None
+        if prev is not None:
+            prior_max = (spark.read.parquet(paths.meta).where(F.col("batch_id") == prev)
+                         .first()["max_event_us"])
+        classified = lateness.classify_late(ticks, delay_us, width_us, prior_max)
+        classified, path = stage(classified, f"gold-classified-{batch_id}")
+        staged.append(path)
+        batch_max = classified.agg(F.max("_et_us").alias("m")).first()["m"]
+        new_max = max(v for v in (prior_max, batch_max) if v is not None)
+        watermark_us = new_max - delay_us
+
+        fresh = partial_candles(classified.where(~F.col("is_late")), width_us)
+        if prev is not None:
+            stored = common.read_or_none(spark, f"{paths.state}/batch_id={prev}")
+            if stored is not None:
+                fresh = fresh.unionByName(stored)
+        merged, path = stage(merge_partials(fresh), f"gold-merged-{batch_id}")
+        staged.append(path)
+
+        closes = F.col("start_us") + F.lit(width_us) <= F.lit(watermark_us)
+        emitted = finished_candles(merged.where(closes), width_us).withColumn("batch_id", F.lit(batch_id))
+        common.overwrite_partitions(emitted, paths.candles, ["batch_id"])
+
+        late = lateness_rows(classified.where("is_late")).withColumn("batch_id", F.lit(batch_id))
+        common.overwrite_partitions(late, paths.late, ["batch_id"])
+
+        still_open = merged.where(~closes).withColumn("batch_id", F.lit(batch_id))
+        common.overwrite_partitions(still_open, paths.state, ["batch_id"])
+        meta = spark.createDataFrame([(int(new_max), int(batch_id))], _META_SCHEMA)
+        common.overwrite_partitions(meta, paths.meta, ["batch_id"])
+    finally:
+        for path in staged:
+            remove_own(spark, path)
 
 
 def lateness_rows(late: DataFrame) -> DataFrame:
@@ -200,7 +214,7 @@ def final_candles(decoded: DataFrame, delay: str = "10 seconds", width: str = "1
     """
     delay_us = timefn.parse_duration(delay)
     width_us = timefn.parse_duration(width)
-    classified = lateness.classify_late(decoded, delay_us, width_us).checkpoint()
+    classified = materialize(lateness.classify_late(decoded, delay_us, width_us), "classified")
     final_max = classified.agg(F.max("_et_us").alias("m")).first()["m"]
     merged = partial_candles(classified.where(~F.col("is_late")), width_us)
     if final_max is None:
