@@ -69,24 +69,36 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df, name: str = "stage"):
+def materialize(df, name: str = "stage", session: SparkSession | None = None):
     """Compute ``df`` once into Parquet under the shared checkpoint folder; read it back.
 
     This cuts the lineage like ``checkpoint()`` but computes the plan a single
     time (a reliable RDD checkpoint of an unpersisted plan runs it twice), and
     the stored copy survives the loss of any executor.
     """
-    return stage(df, name)[0]
+    return stage(df, name, session)[0]
 
 
-def stage(df, name: str = "stage"):
-    """:func:`materialize` that also returns the folder, for callers that remove it later."""
-    spark = df.sparkSession
+def stage(df, name: str = "stage", session: SparkSession | None = None):
+    """:func:`materialize` that also returns the folder, for callers that remove it later.
+
+    ``session`` reads the stage back in another session than the one ``df``
+    belongs to: a streaming micro-batch runs in a session without adaptive
+    execution, and the work that follows should get it back.
+    """
+    spark = session or df.sparkSession
     path = scratch_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path), path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through Hadoop's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (e.g. a per-batch stage), through Hadoop's file system."""
     jvm = spark.sparkContext._jvm

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ticklake.operators import dedup
-from ticklake.session import materialize
+from ticklake.session import materialize, path_exists
 
 DEFAULT_TRIGGER = "60 seconds"
 
@@ -49,6 +49,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
 
 def read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """A Parquet folder as a DataFrame, or None when nothing was written there yet."""
+    if not path_exists(spark, path):
+        return None
     try:
         reader = spark.read
         if schema is not None:
@@ -84,7 +86,7 @@ def merge_by_key(spark: SparkSession, table: str, incoming: DataFrame, keys: Seq
     source_order = F.col("_src").desc() if incoming_wins else F.col("_src").asc()
     merged = dedup.keep_latest(both, list(keys), [*order_by, source_order]).drop("_src")
     # Materialise before overwriting: the result is computed from the same table.
-    merged = materialize(merged, "merge")
+    merged = materialize(merged, "merge", spark)
     insert_overwrite_partitions(merged.select(*stored.columns), table)
 
 

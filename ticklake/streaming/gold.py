@@ -115,7 +115,7 @@ def process_batch(spark: SparkSession, records: DataFrame, batch_id: int, paths:
     stage or the small state.  An empty batch changes nothing.
     """
     ticks = landing.decode_records(records).dropDuplicates(["record_id"])
-    ticks, ticks_path = stage(ticks.where(F.col("event_time").isNotNull()), f"gold-batch-{batch_id}")
+    ticks, ticks_path = stage(ticks.where(F.col("event_time").isNotNull()), f"gold-batch-{batch_id}", spark)
     staged = [ticks_path]
     try:
         if not ticks.take(1):
@@ -176,7 +176,8 @@ def start_gold_stream(spark: SparkSession, records: DataFrame, paths: GoldStream
     unique = common.unique_record_stream(records, dedup_delay)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch.sparkSession, batch, batch_id, paths, delay_us, width_us)
+        # After staging the batch, work continues in the job's own session (with AQE).
+        process_batch(spark, batch, batch_id, paths, delay_us, width_us)
 
     writer = unique.writeStream.foreachBatch(each).option("checkpointLocation", paths.stream)
     return common.with_trigger(writer, trigger).start()
