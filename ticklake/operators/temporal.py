@@ -170,7 +170,7 @@ WITH r AS (SELECT id, event_time, volume FROM stock_ticks WHERE id IS NOT NULL A
 s AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
                        OR epoch(event_time) - epoch(lag(event_time) OVER w) >= 60 THEN 1 ELSE 0 END AS nb
       FROM r WINDOW w AS (PARTITION BY id ORDER BY event_time)),
-b AS (SELECT *, sum(nb) OVER (PARTITION BY id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS bid FROM s)
+b AS (SELECT *, sum(nb) OVER (PARTITION BY id ORDER BY event_time RANGE UNBOUNDED PRECEDING) AS bid FROM s)
 SELECT id, min(event_time) AS burst_start, max(event_time) + INTERVAL 60 SECOND AS burst_end,
        count(*) AS ticks, CAST(sum(volume) AS BIGINT) AS volume
 FROM b GROUP BY id, bid
