@@ -165,7 +165,10 @@ def ticker_variants(decoded: DataFrame) -> DataFrame:
 
 def field_census(records: DataFrame) -> DataFrame:
     """Top-level JSON field names seen in decodable messages, with first and last broker time."""
-    keys = F.array_distinct(F.json_object_keys("value"))
+    # json_object_keys rejects bare NaN/Infinity; values do not matter here, so a copy
+    # with those tokens replaced gives the same keys.
+    neutral = F.regexp_replace("value", r"(?<![\w\"])[-+]?(NaN|Infinity)(?![\w\"])", "0")
+    keys = F.array_distinct(F.coalesce(F.json_object_keys("value"), F.json_object_keys(neutral)))
     rows = records.select("kafka_ts", F.explode(keys).alias("field"))
     out = rows.groupBy("field").agg(F.count(F.lit(1)).alias("messages"),
                                     F.min("kafka_ts").alias("first_seen"),

@@ -8,7 +8,7 @@ micro-batch's clock, so rows arriving later never carry an earlier stamp.
 
 Silver as a stream merges each micro-batch of Bronze rows into the clean table
 by (ticker, second): a stored row is replaced only by a later-ingested one,
-and only the event dates a batch touches are rewritten.  Replaying a batch
+and only the key dates a batch touches are rewritten.  Replaying a batch
 changes nothing, so the merge is exactly-once without extra bookkeeping.
 """
 
@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake import schemas
-from ticklake.functions import candle
+from ticklake.functions import candle, decode
 from ticklake.plans import layers
 from ticklake.session import materialize
 from ticklake.sources import landing, tables
 from ticklake.streaming import common
 
 # Silver table kept by the merge jobs: the clean columns plus the key second and the
-# winning row's ingestion time, partitioned by event date.
+# winning row's ingestion time, partitioned by the UTC date of the key second.  The
+# partition must be a function of the merge key, so that all rows of a key live in one
+# partition even where stored rows disagree on event_time.
 MERGED_SILVER_COLUMNS = ["ticker", "raw_timestamp", "price", "volume", "event_time", "exchange",
                          "ingested_at"]
 
@@ -53,27 +55,28 @@ def start_bronze_stream(spark: SparkSession, records: DataFrame, target: str, ch
 
 
 def create_merged_silver(spark: SparkSession, name: str, root: str | None = None) -> str:
-    """The merge-maintained Silver table, partitioned by event date."""
+    """The merge-maintained Silver table, partitioned by the date of the key second."""
     from pyspark.sql import types as T
     schema = T.StructType([
         T.StructField("ticker", T.StringType()), T.StructField("raw_timestamp", T.LongType()),
         T.StructField("price", T.DoubleType()), T.StructField("volume", T.LongType()),
         T.StructField("event_time", T.TimestampType()), T.StructField("exchange", T.StringType()),
-        T.StructField("ingested_at", T.TimestampType()), T.StructField("event_date", T.DateType())])
-    return tables.create_table(spark, name, schema, root, partition_by=["event_date"])
+        T.StructField("ingested_at", T.TimestampType()), T.StructField("key_date", T.DateType())])
+    return tables.create_table(spark, name, schema, root, partition_by=["key_date"])
 
 
 def silver_merge_rows(bronze: DataFrame) -> DataFrame:
     """Bronze rows in the merged-Silver layout, reduced to the latest per key first."""
     latest = layers.latest_per_second(bronze)
     return latest.select(F.col("id").alias("ticker"), "raw_timestamp", "price", "volume", "event_time",
-                         "exchange", "ingested_at", F.to_date("event_time").alias("event_date"))
+                         "exchange", "ingested_at",
+                         F.to_date(decode.epoch_to_instant(F.col("raw_timestamp"))).alias("key_date"))
 
 
 def merge_into_silver(spark: SparkSession, bronze: DataFrame, target: str) -> None:
     """Upsert Bronze rows into the merged Silver table by (ticker, raw_timestamp)."""
     common.merge_by_key(spark, target, silver_merge_rows(bronze), ["ticker", "raw_timestamp"],
-                        [F.col("ingested_at").desc()], "event_date")
+                        [F.col("ingested_at").desc()], "key_date")
 
 
 def start_silver_stream(spark: SparkSession, bronze_stream: DataFrame, target: str, checkpoint: str,
