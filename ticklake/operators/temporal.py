@@ -19,9 +19,11 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_time: Column,
               right_time: str, right_value: str) -> DataFrame:
     """For each left row, the latest right row of the same key strictly before ``left_time``.
 
-    Both sides are unioned into one time line per key and a forward fill picks
-    the last right row; a right row at exactly the left time sorts after the
-    left row, so it is excluded.  This is one shuffle by key and one sort; no
+    Both sides are unioned into one time line per (key, UTC day) and a forward
+    fill picks the last right row; a right row at exactly the left time sorts
+    after the left row, so it is excluded.  Left rows with no earlier right row
+    that day take the last right row of an earlier day, found by a prefix over
+    one row per (key, day).  No window holds more than a day of one key, and no
     pairs of rows are formed.  Adds ``asof_time`` and ``asof_value``.
     """
     l = left.select("*", left_time.alias("_t"), F.lit(0).alias("_side"),
@@ -31,12 +33,25 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_time: Column,
     for c in left.columns:
         if c != key:
             r = r.withColumn(c, F.lit(None).cast(left.schema[c].dataType))
-    both = l.unionByName(r)
-    w = (Window.partitionBy(key).orderBy("_t", "_side")
+    # A left time at exactly midnight looks back into the previous day only.
+    day = F.to_date(F.col("_t") - F.expr("INTERVAL 1 MICROSECOND"))
+    both = l.unionByName(r).withColumn("_day", F.when(F.col("_side") == 1, F.to_date("_t")).otherwise(day))
+    w = (Window.partitionBy(key, "_day").orderBy("_t", "_side")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    # The right row's own position is filled only from right rows, so carry (time, value) as one struct.
     carried = F.last(F.when(F.col("_side") == 1, F.struct("_rt", "_rv")), ignorenulls=True).over(w)
-    out = both.withColumn("_c", carried).where(F.col("_side") == 0)
+    in_day = both.withColumn("_c", carried).where(F.col("_side") == 0)
+
+    last_of_day = r.groupBy(key, F.to_date("_t").alias("_day")).agg(
+        F.max_by(F.struct("_rt", "_rv"), F.col("_rt")).alias("_last"))
+    # Left days without right rows look up the nearest earlier right day through the same prefix.
+    days = in_day.select(key, "_day").distinct().withColumn("_is_left", F.lit(True))
+    timeline = (last_of_day.select(key, "_day", "_last").withColumn("_is_left", F.lit(False))
+                .unionByName(days.withColumn("_last", F.lit(None).cast(last_of_day.schema["_last"].dataType))))
+    timeline = timeline.withColumn("_prev", F.last("_last", ignorenulls=True).over(
+        Window.partitionBy(key).orderBy("_day", F.col("_is_left").desc())
+        .rowsBetween(Window.unboundedPreceding, -1)))
+    prev_day = timeline.where("_is_left").select(key, "_day", "_prev")
+    out = in_day.join(prev_day, [key, "_day"], "left").withColumn("_c", F.coalesce("_c", "_prev"))
     return out.select(*left.columns, F.col("_c._rt").alias("asof_time"), F.col("_c._rv").alias("asof_value"))
 
 
