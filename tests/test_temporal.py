@@ -46,3 +46,11 @@ def test_silence_gaps_stay_within_a_day(spark):
     df = spark.createDataFrame(rows, "id string, event_time timestamp")
     got = temporal.silence_gaps(df, 300)
     assert_same_rows(got, [("A", T(2, 10, 5), T(2, 10, 10, 1), 301), ("A", T(2, 10, 10, 1), T(2, 23, 59), 49739)])
+
+
+def test_bursts_run_across_midnight(spark):
+    rows = [("A", T(2, 23, 59, 30), 1), ("A", T(3, 0, 0, 10), 2), ("A", T(3, 0, 5, 0), 3), ("A", T(4, 0, 5, 30), 4)]
+    df = spark.createDataFrame(rows, "id string, event_time timestamp, volume long")
+    got = temporal.bursts(df, 60)
+    assert_same_rows(got, [("A", T(2, 23, 59, 30), T(3, 0, 1, 10), 2, 3), ("A", T(3, 0, 5, 0), T(3, 0, 6, 0), 1, 3),
+                           ("A", T(4, 0, 5, 30), T(4, 0, 6, 30), 1, 4)])

@@ -58,26 +58,39 @@ def asof_join(left: DataFrame, right: DataFrame, key: str, left_time: Column,
 def bursts(ticks: DataFrame, gap_seconds: int = 60) -> DataFrame:
     """Group each id's ticks into bursts separated by at least ``gap_seconds`` of silence.
 
-    Ticks are first aggregated per (id, second): a hot id then has at most one
-    row per second of the time span for the window to order, however many
-    ticks share a second.
+    Ticks are first aggregated per (id, second), then ordered per (id, UTC day):
+    no window holds more than one day of one id, however many ticks it has.
+    A day's first second looks back to the previous active day's last second
+    (one row per id and day), and burst numbers are offset by the burst starts
+    of earlier days through a prefix over those per-day rows, so a burst that
+    runs across midnight stays one burst.
     """
     rows = ticks.where(F.col("id").isNotNull() & F.col("event_time").isNotNull())
     per_sec = rows.groupBy("id", "event_time").agg(F.count(F.lit(1)).alias("_n"),
-                                                   F.try_sum("volume").alias("_v"),
-                                                   F.count("volume").alias("_vn"))
-    w = Window.partitionBy("id").orderBy("event_time")
-    t = F.unix_seconds("event_time")
-    prev = F.lag(t).over(w)
-    new_burst = F.when(prev.isNull() | (t - prev >= gap_seconds), 1).otherwise(0)
-    per_sec = per_sec.withColumn("_b", F.sum(new_burst).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+                                                   F.try_sum("volume").alias("_v"))
+    per_sec = per_sec.withColumn("_t", F.unix_seconds("event_time")).withColumn("_day", F.to_date("event_time"))
+    in_day = Window.partitionBy("id", "_day").orderBy("_t")
+    per_sec = per_sec.withColumn("_prev", F.lag("_t").over(in_day))
+
+    days = per_sec.groupBy("id", "_day").agg(F.max("_t").alias("_last"))
+    days = days.withColumn("_prev_day_last", F.lag("_last").over(Window.partitionBy("id").orderBy("_day")))
+    per_sec = per_sec.join(days.select("id", "_day", "_prev_day_last"), ["id", "_day"])
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
+    per_sec = per_sec.withColumn("_start", F.when(prev.isNull() | (F.col("_t") - prev >= gap_seconds), 1)
+                                 .otherwise(0))
+
+    starts = per_sec.groupBy("id", "_day").agg(F.sum("_start").alias("_k"))
+    starts = starts.withColumn("_offset", F.coalesce(F.sum("_k").over(
+        Window.partitionBy("id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    per_sec = per_sec.join(starts.select("id", "_day", "_offset"), ["id", "_day"])
+    local = F.sum("_start").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    per_sec = per_sec.withColumn("_b", F.col("_offset") + local)
     out = per_sec.groupBy("id", "_b").agg(
         F.min("event_time").alias("burst_start"), F.max("event_time").alias("_last"),
-        F.sum("_n").cast("bigint").alias("ticks"), F.try_sum("_v").alias("_vol"),
-        F.sum("_vn").alias("_vn"))
+        F.sum("_n").cast("bigint").alias("ticks"), F.try_sum("_v").alias("volume"))
     return out.select("id", "burst_start",
                       (F.col("_last") + F.expr(f"INTERVAL {gap_seconds} SECONDS")).alias("burst_end"),
-                      "ticks", F.when(F.col("_vn") > 0, F.col("_vol")).alias("volume"))
+                      "ticks", "volume")
 
 
 def silence_gaps(ticks: DataFrame, gap_seconds: int = 300) -> DataFrame:
