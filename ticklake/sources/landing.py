@@ -92,8 +92,13 @@ def read_kafka_stream(spark: SparkSession, **options) -> DataFrame:
 
 
 def unique_records(messages: DataFrame) -> DataFrame:
-    """One row per ``record_id``; rows sharing one are copies of a single record."""
-    return messages.dropDuplicates(["record_id"])
+    """One row per ``record_id``; rows sharing one are copies of a single record.
+
+    Copies are identical rows, so a whole-row ``distinct`` collapses them: a hash
+    aggregate on the row, where ``dropDuplicates`` on the id would keep every
+    other column in sort-based ``first`` buffers.
+    """
+    return messages.distinct()
 
 
 def with_parsed(messages: DataFrame) -> DataFrame:
@@ -144,7 +149,7 @@ def decode_ticks(messages: DataFrame, extra: list[str] | None = None,
     source that delivers each record once (a broker read directly).
     """
     decoded = decode_records(messages, extra)
-    return decoded.dropDuplicates(["record_id"]) if collapse_copies else decoded
+    return decoded.distinct() if collapse_copies else decoded
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
@@ -156,7 +161,7 @@ def quarantine(messages: DataFrame) -> DataFrame:
     rows = rows.where(~F.coalesce(decode.is_object(F.col("_p")), F.lit(False)))
     out = rows.select("record_id", "kafka_partition", "kafka_offset", "kafka_ts", "value",
                       decode.reject_reason(F.col("value"), F.col("_p")).alias("reason"))
-    return out.dropDuplicates(["record_id"])
+    return out.distinct()
 
 
 def arrival_order() -> Column:
