@@ -54,3 +54,17 @@ def test_bursts_run_across_midnight(spark):
     got = temporal.bursts(df, 60)
     assert_same_rows(got, [("A", T(2, 23, 59, 30), T(3, 0, 1, 10), 2, 3), ("A", T(3, 0, 5, 0), T(3, 0, 6, 0), 1, 3),
                            ("A", T(4, 0, 5, 30), T(4, 0, 6, 30), 1, 4)])
+
+
+def test_retry_flags_chain_and_window_edges(spark):
+    from ticklake.streaming.monitors import flag_retries
+    t0 = dt.datetime(2026, 3, 2, 15, 0, 0)
+    rows = [(1, t0, "x"), (2, t0 + dt.timedelta(minutes=5), "x"), (3, t0 + dt.timedelta(minutes=15), "x"),
+            (4, t0 + dt.timedelta(minutes=26), "x"), (5, t0, None), (6, t0 + dt.timedelta(seconds=1), None),
+            (7, t0 + dt.timedelta(minutes=3, seconds=7), "y"), (8, t0 + dt.timedelta(minutes=13, seconds=7), "y"),
+            (9, t0 + dt.timedelta(minutes=23, seconds=8), "y"), (10, t0 + dt.timedelta(minutes=5), "x")]
+    df = spark.createDataFrame(rows, "record_id long, kafka_ts timestamp, value string")
+    got = {r.record_id: r.is_retry for r in flag_retries(df).collect()}
+    # 2 and 10 arrive together: the one with the larger id is the later arrival.
+    assert got == {1: False, 2: True, 3: True, 4: False, 5: False, 6: False, 7: False, 8: True, 9: False,
+                   10: True}
