@@ -48,9 +48,16 @@ def max_event_before(ticks: DataFrame, prior_max_us: int | None = None) -> DataF
     rows = (ticks.where(F.col("event_time").isNotNull())
             .withColumn("_et_us", _us("event_time"))
             .withColumn("_sec", F.floor(_us("kafka_ts") / F.lit(SECOND_US)).cast("bigint")))
-    rows = rows.withColumn("_min", F.floor(F.col("_sec") / F.lit(60)).cast("bigint"))
 
-    per_sec = rows.groupBy("_min", "_sec").agg(F.max("_et_us").alias("_sec_max"))
+    # Step 3: the running maximum inside each second; this exchange is the only
+    # one that carries every tick.  The per-second maxima below are combined
+    # map-side first, so their shuffle carries one row per second and task.
+    in_sec = Window.partitionBy("_sec").orderBy("kafka_ts", "record_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_prev_in_sec", F.max("_et_us").over(in_sec))
+
+    per_sec = (rows.groupBy("_sec").agg(F.max("_et_us").alias("_sec_max"))
+               .withColumn("_min", F.floor(F.col("_sec") / F.lit(60)).cast("bigint")))
     per_min = per_sec.groupBy("_min").agg(F.max("_sec_max").alias("_min_max"))
     # One row per minute of broker time: a single ordered partition is cheap.
     min_prefix = per_min.select(
@@ -62,16 +69,12 @@ def max_event_before(ticks: DataFrame, prior_max_us: int | None = None) -> DataF
             .rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_sec_max"))
     sec_prefix = sec_prefix.join(min_prefix, "_min").select(
         "_sec", F.greatest("_prev_min_max", "_prev_sec_max").alias("_before_sec"))
-
-    in_sec = Window.partitionBy("_sec").orderBy("kafka_ts", "record_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_prev_in_sec", F.max("_et_us").over(in_sec))
     rows = rows.join(sec_prefix, "_sec", "left")
     parts = [F.col("_before_sec"), F.col("_prev_in_sec")]
     if prior_max_us is not None:
         parts.append(F.lit(int(prior_max_us)))
     before = F.greatest(*parts) if len(parts) > 1 else parts[0]
-    return rows.withColumn("_before_us", before).drop("_sec", "_min", "_prev_in_sec", "_before_sec")
+    return rows.withColumn("_before_us", before).drop("_sec", "_prev_in_sec", "_before_sec")
 
 
 def classify_late(ticks: DataFrame, delay: str | int = "10 seconds", width: str | int = "1 minute",
