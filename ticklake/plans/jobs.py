@@ -20,7 +20,7 @@ from ticklake import schemas
 from ticklake.operators import candles as candle_ops
 from ticklake.operators import dedup, indicators, models, profile, quality, temporal
 from ticklake.plans import layers
-from ticklake.session import checkpoint_root, materialize, scratch_dir
+from ticklake.session import checkpoint_root, materialize, pin_utc, scratch_dir
 from ticklake.sources import landing, tables
 from ticklake.streaming import common
 from ticklake.streaming import gold as gold_stream
@@ -35,6 +35,7 @@ SPLIT_INSTANT = dt.datetime(2026, 3, 9, 0, 0, 0)
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    pin_utc(spark)
     schema = {STOCK_TICKS: schemas.BRONZE, STOCK_OHLCV: schemas.GOLD}.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(landing.table_path(folder, name))

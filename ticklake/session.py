@@ -41,12 +41,22 @@ def build_session(master: str | None = None, app_name: str = "ticklake",
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    # getOrCreate returns an existing session untouched; the zone matters for
-    # every timestamp cast, so pin it on reuse as well.
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # getOrCreate returns an existing session untouched; pin the zone on reuse as well.
+    pin_utc(spark)
     return spark
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Make the session's time zone UTC.
+
+    Window bounds are zone-less UTC wall-clock times and trade dates are UTC
+    dates; casts between zoned and zone-less timestamps follow the session zone,
+    so every job pins it before reading its inputs.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

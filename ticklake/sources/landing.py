@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ticklake import schemas
 from ticklake.functions import decode
+from ticklake.session import pin_utc
 
 TICK_MESSAGES = "tick_messages"
 
@@ -32,6 +33,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The landed topic as a batch DataFrame, with its declared schema."""
+    pin_utc(spark)
     return spark.read.schema(schemas.MESSAGES).parquet(table_path(folder, TICK_MESSAGES))
 
 
@@ -42,6 +44,7 @@ def read_message_stream(spark: SparkSession, folder: str, name: str = TICK_MESSA
     New files named ``<name>*.parquet`` that appear in ``folder`` are picked up
     in the order they were written; each is read once per checkpoint.
     """
+    pin_utc(spark)
     reader = (spark.readStream.schema(schemas.MESSAGES)
               .option("pathGlobFilter", f"{name}*.parquet"))
     if max_files_per_trigger:
