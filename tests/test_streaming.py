@@ -209,3 +209,23 @@ def test_silver_stream_equals_batch(spark, tmp_path):
     joined = got.join(latest, got["ticker"].eqNullSafe(latest["id"])
                       & got["raw_timestamp"].eqNullSafe(latest["raw_timestamp"]))
     assert joined.where(F.col("ingested_at") != F.col("m")).count() == 0
+
+
+def test_chained_stream_candles_match_batch_over_silver(spark, tmp_path):
+    from ticklake.operators import candles, dedup
+    folder = table_folder("odd")
+    source = (spark.readStream.schema(schemas.BRONZE).option("pathGlobFilter", "stock_ticks*.parquet")
+              .parquet(folder))
+    out = str(tmp_path / "chained")
+    common.run_to_end(stream_layers.start_gold_from_silver_stream(spark, source, out, str(tmp_path / "ck"),
+                                                                  trigger="available-now"))
+    got = spark.read.schema(schemas.GOLD).parquet(out).collect()
+    bronze = jobs.bronze_table(spark, folder).where("event_time is not null")
+    latest = dedup.keep_latest(bronze, ["id", "event_time"], [F.col("ingested_at").desc()])
+    batch = {(r.ticker, r.window_start): r for r in
+             candles.tumbling_candles(latest, order=F.col("ingested_at")).collect()}
+    assert got
+    for r in got:
+        b = batch[(r.ticker, r.window_start)]
+        assert (r.tick_count, brute.same_float(r.high, b.high), brute.same_float(r.low, b.low)) == (
+            b.tick_count, True, True), r

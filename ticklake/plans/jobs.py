@@ -73,12 +73,17 @@ def decode_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return decoded(spark, folder)
 
 
+QUARANTINE_TABLE = "bronze.tick_messages_quarantine"
+
+
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Records whose message yields no tick, with the reason, kept in their own table."""
-    rows = landing.quarantine(messages(spark, folder))
-    path = scratch_dir(spark, "quarantine")
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Records whose message yields no tick, with the reason, kept in their own table.
+
+    Each run replaces the table with the rejects of the landed records it read.
+    """
+    tables.create_table(spark, QUARANTINE_TABLE, landing.QUARANTINE)
+    tables.overwrite(landing.quarantine(messages(spark, folder)), QUARANTINE_TABLE)
+    return spark.table(QUARANTINE_TABLE)
 
 
 def topic_landing_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticklake import schemas
 from ticklake.functions import decode
@@ -21,6 +22,12 @@ from ticklake.session import pin_utc
 
 TICK_MESSAGES = "tick_messages"
 
+# A landed record that yields no tick, with the reason.
+QUARANTINE = T.StructType([
+    T.StructField("record_id", T.LongType()), T.StructField("kafka_partition", T.IntegerType()),
+    T.StructField("kafka_offset", T.LongType()), T.StructField("kafka_ts", T.TimestampType()),
+    T.StructField("value", T.StringType()), T.StructField("reason", T.StringType())])
+
 # Columns of a decoded record, in order.
 DECODED_COLUMNS = ["record_id", "kafka_ts", "id", "price", "volume", "timestamp",
                    "exchange", "event_time"]
