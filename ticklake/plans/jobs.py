@@ -252,7 +252,12 @@ def late_tick_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_batch_candle_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch candles against the candles the stream writes, per key where they differ."""
+    """Batch candles against the candles the stream writes, per key where they differ.
+
+    The streamed candles are computed in batch by the stream's own rules
+    (:func:`ticklake.streaming.gold.final_candles`), which give exactly what the
+    stream has written once all input is processed, without replaying it.
+    """
     ticks = materialize(decoded(spark, folder), "decoded")
     batch = layers.gold_candles(ticks)
     stream = gold_stream.final_candles(ticks)

@@ -32,6 +32,23 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
     return writer.trigger(processingTime=trigger)
 
 
+def start_without_idle_batches(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a ``foreachBatch`` query that runs batches only when data arrives.
+
+    Spark otherwise runs an extra batch without data whenever an event-time
+    watermark moves.  The jobs here keep their own watermark, which moves only
+    with data, so such a batch would only redo bookkeeping.  A query captures
+    this setting when it starts; the session's value is restored right after.
+    """
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def unique_record_stream(records: DataFrame, delay: str = "10 minutes") -> DataFrame:
     """Collapse landing copies of a record (same record_id) in a stream.
 

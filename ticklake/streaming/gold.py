@@ -133,11 +133,10 @@ def process_batch(spark: SparkSession, records: DataFrame, batch_id: int, paths:
         watermark_us = new_max - delay_us
 
         fresh = partial_candles(classified.where(~F.col("is_late")), width_us)
-        if prev is not None:
-            stored = common.read_or_none(spark, f"{paths.state}/batch_id={prev}")
-            if stored is not None:
-                fresh = fresh.unionByName(stored)
-        merged, path = stage(merge_partials(fresh), f"gold-merged-{batch_id}")
+        stored = None if prev is None else common.read_or_none(spark, f"{paths.state}/batch_id={prev}")
+        # With open windows in state, fold them in; otherwise the partials are already final.
+        merged = fresh if stored is None else merge_partials(fresh.unionByName(stored))
+        merged, path = stage(merged, f"gold-merged-{batch_id}")
         staged.append(path)
 
         closes = F.col("start_us") + F.lit(width_us) <= F.lit(watermark_us)
@@ -180,7 +179,7 @@ def start_gold_stream(spark: SparkSession, records: DataFrame, paths: GoldStream
         process_batch(spark, batch, batch_id, paths, delay_us, width_us)
 
     writer = unique.writeStream.foreachBatch(each).option("checkpointLocation", paths.stream)
-    return common.with_trigger(writer, trigger).start()
+    return common.start_without_idle_batches(spark, common.with_trigger(writer, trigger))
 
 
 def read_candles(spark: SparkSession, paths: GoldStreamPaths) -> DataFrame:
