@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from ticklake.session import materialize
 
-EXACT_BELOW = 1_500
+EXACT_BELOW = 5_000
 
 OUTPUT_COLUMNS = ["table_name", "column_name", "data_type", "row_count", "null_count", "distinct_count",
                   "min_value", "max_value"]
@@ -80,7 +80,7 @@ def profile(table_name: str, df: DataFrame) -> DataFrame:
     return _assemble(table_name, _per_column(df, _base(df)), distinct_counts(df))
 
 
-def profile_approx(table_name: str, df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def profile_approx(table_name: str, df: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per-column profile with HyperLogLog++ distinct counts; small counts recounted exactly."""
     fields = df.schema.fields
     sketches = [F.approx_count_distinct(F.col(f"`{f.name}`"), rsd).alias(f"_d{i}") for i, f in enumerate(fields)]
