@@ -177,7 +177,7 @@ def field_census(records: DataFrame) -> DataFrame:
     return out.select("field", "messages", "first_seen", "last_seen", declared.alias("in_schema"))
 
 
-def lag_quantiles(decoded: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def lag_quantiles(decoded: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate delivery-lag percentiles (broker time minus event time) per exchange.
 
     ``percentile_approx`` keeps a mergeable sketch per group; rank error is at

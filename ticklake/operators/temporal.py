@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticklake.session import materialize
+
 
 def as_of(bronze: DataFrame, instant) -> DataFrame:
     """The append-only Bronze table as known at ``instant`` (ingested at or before it).
@@ -120,14 +122,29 @@ def heavy_hitters(decoded: DataFrame, share: float = 0.01) -> DataFrame:
     return out.where(F.col("share") >= share).select("id", "ticks", "share")
 
 
-def distinct_tickers_per_minute(decoded: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Ticks and an estimate of distinct ids per minute (HyperLogLog++)."""
-    rows = decoded.where(F.col("id").isNotNull() & F.col("event_time").isNotNull())
-    return rows.groupBy(F.date_trunc("minute", "event_time").cast("timestamp_ntz").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("ticks"), F.approx_count_distinct("id", rsd).alias("tickers"))
-
+def distinct_tickers_per_minute(decoded: DataFrame, rsd: float = 0.02, exact_below: int = 1_000) -> DataFrame:
+    """Ticks and distinct ids per minute: a HyperLogLog++ estimate, exact where it is small.
 
-def price_quantiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    A sketch per minute keeps the cost independent of the ticker universe, but
+    at a handful of ids a single register collision is already off by a third.
+    Minutes whose estimate is below ``exact_below`` are therefore recounted
+    from their distinct (minute, id) pairs, which are few by definition; larger
+    minutes keep the estimate, whose relative error shrinks with the count.
+    The (minute, id) projection is staged once and read by both passes.
+    """
+    rows = decoded.where(F.col("id").isNotNull() & F.col("event_time").isNotNull()).select(
+        F.date_trunc("minute", "event_time").cast("timestamp_ntz").alias("window_start"), "id")
+    rows = materialize(rows, "minute-ids")
+    est = rows.groupBy("window_start").agg(F.count(F.lit(1)).alias("ticks"),
+                                           F.approx_count_distinct("id", rsd).alias("_est"))
+    small = est.where(F.col("_est") < exact_below).select("window_start")
+    exact = (rows.join(small, "window_start", "left_semi").distinct()
+             .groupBy("window_start").agg(F.count(F.lit(1)).alias("_exact")))
+    out = est.join(exact, "window_start", "left")
+    return out.select("window_start", "ticks", F.coalesce("_exact", "_est").alias("tickers"))
+
+
+def price_quantiles(silver: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate quartiles of prices per ticker and UTC day."""
     rows = silver.where(F.col("ticker").isNotNull() & F.col("event_time").isNotNull()
                         & F.col("price").isNotNull() & ~F.isnan("price"))
