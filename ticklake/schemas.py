@@ -1,6 +1,6 @@
 """Fixed schemas of the landed topic and the three layer tables.
 
-Column order is part of each table's contract: inserts are positional.
+Column order is part of each table's definition: inserts are positional.
 """
 
 from pyspark.sql import types as T
