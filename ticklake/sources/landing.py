@@ -121,13 +121,16 @@ def spread_thin_input(df: DataFrame) -> DataFrame:
 
     JSON parsing is CPU-bound.  A large input arrives in many splits and is
     returned unchanged (no shuffle); a small file stored as one row group would
-    otherwise be parsed by a single task while the other cores idle.
+    otherwise be parsed by a single task while the other cores idle.  The
+    spread is capped at eight tasks per split, so a small micro-batch on a
+    large cluster does not turn into thousands of tiny tasks.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
+    splits = df.rdd.getNumPartitions()
+    if splits * 2 <= cores:
+        return df.repartition(min(cores, 8 * max(splits, 1)))
     return df
 
 
