@@ -415,3 +415,20 @@ def test_volume_forecast_is_seasonal_mean(spark, candle_rows):
         vol = sum(r.volume for r in rows if r.window_start.date() in days
                   and r.window_start.hour * 60 + r.window_start.minute == g.minute_of_day)
         assert brute.same_float(g.forecast_volume, vol / len(days)) and g.sessions_used == len(days)
+
+
+def test_replace_minutes_keeps_other_rows(spark, candle_rows):
+    import uuid
+    from ticklake.plans import layers
+    from ticklake.streaming import common
+    folder = table_folder(ODD)
+    target = f"gold.replace_{uuid.uuid4().hex[:8]}"
+    layers.create_dated_gold(spark, target)
+    common.insert_overwrite_partitions(layers.with_window_date(jobs.stored_candles(spark, folder)), target)
+    fresh = layers.candles_from_bronze(jobs.bronze_table(spark, folder)).collect()
+    layers.replace_minutes(spark, target, spark.createDataFrame(fresh, jobs.stored_candles(spark, folder).schema))
+    fresh_keys = {(norm(r.ticker), r.window_start) for r in fresh}
+    expected = [tuple(r) for r in candle_rows if (norm(r.ticker), r.window_start) not in fresh_keys]
+    expected += [tuple(r) for r in fresh]
+    got = spark.table(target).drop("window_date")
+    assert_same_rows(got, expected)

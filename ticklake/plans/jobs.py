@@ -134,10 +134,9 @@ def gold_rebuild_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Full candle history rebuilt from Bronze; replaces the Gold minutes it covers."""
     fresh = materialize(layers.candles_from_bronze(bronze_table(spark, folder)), "gold-rebuild")
     target = unique_table_name("gold", "stock_ohlcv_1m_rebuilt")
-    tables.create_table(spark, target, schemas.GOLD)
-    tables.append(stored_candles(spark, folder), target)
-    merged = materialize(layers.replace_candles(spark.table(target), fresh), "gold-rebuild-merged")
-    tables.overwrite(merged, target)
+    layers.create_dated_gold(spark, target)
+    common.insert_overwrite_partitions(layers.with_window_date(stored_candles(spark, folder)), target)
+    layers.replace_minutes(spark, target, fresh)
     return fresh
 
 

@@ -126,6 +126,35 @@ def candles_from_bronze(bronze: DataFrame) -> DataFrame:
     return candles.tumbling_candles(bronze, order=F.col("ingested_at"))
 
 
+def create_dated_gold(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """A Gold table partitioned by the UTC date of ``window_start``."""
+    from pyspark.sql import types as T
+    schema = T.StructType([*schemas.GOLD.fields, T.StructField("window_date", T.DateType())])
+    return tables.create_table(spark, name, schema, root, partition_by=["window_date"])
+
+
+def with_window_date(candles: DataFrame) -> DataFrame:
+    return candles.select(*schemas.GOLD_COLUMNS, F.to_date("window_start").alias("window_date"))
+
+
+def replace_minutes(spark: SparkSession, table: str, fresh: DataFrame) -> None:
+    """Replace the stored candles of every (ticker, minute) in ``fresh``; keep all others.
+
+    Only the dates ``fresh`` covers are read and rewritten (dynamic partition
+    overwrite); inside them, stored rows of other minutes stay as they are,
+    duplicates included.
+    """
+    from ticklake.streaming import common
+    fresh = with_window_date(fresh)
+    touched = fresh.select("window_date").distinct()
+    stored = spark.table(table).join(touched, "window_date", "left_semi")
+    keys = fresh.select("ticker", "window_start")
+    on = stored["ticker"].eqNullSafe(keys["ticker"]) & (stored["window_start"] == keys["window_start"])
+    kept = stored.join(keys, on, "left_anti")
+    merged = materialize(kept.unionByName(fresh), "gold-replace")
+    common.insert_overwrite_partitions(merged.select(*spark.table(table).columns), table)
+
+
 def replace_candles(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Merge by (ticker, window_start), NULL matching NULL: a fresh candle replaces the
     stored ones; any other key keeps its stored row with the largest tick count."""
