@@ -229,3 +229,35 @@ def test_chained_stream_candles_match_batch_over_silver(spark, tmp_path):
         b = batch[(r.ticker, r.window_start)]
         assert (r.tick_count, brute.same_float(r.high, b.high), brute.same_float(r.low, b.low)) == (
             b.tick_count, True, True), r
+
+
+def test_gold_stream_survives_a_crash_mid_batch(spark, tmp_path, monkeypatch):
+    source = str(tmp_path / "landing")
+    chunks = _split_by_arrival(table_folder("odd"), 3)
+    clean = _gold_paths(tmp_path, "clean")
+    crashed = _gold_paths(tmp_path, "crashed")
+    _landed_files(source, chunks[:1])
+    for paths in (clean, crashed):
+        common.run_to_end(gold.start_gold_stream(spark, landing.read_message_stream(spark, source), paths,
+                                                 trigger="available-now"))
+    _landed_files(source, chunks)
+    common.run_to_end(gold.start_gold_stream(spark, landing.read_message_stream(spark, source), clean,
+                                             trigger="available-now"))
+
+    # Fail the crashed run right after its candles are written, before its state is.
+    real_write = common.overwrite_partitions
+
+    def failing_write(df, path, cols):
+        real_write(df, path, cols)
+        if path == crashed.candles:
+            raise RuntimeError("simulated executor loss")  # made up for the test
+
+    monkeypatch.setattr(common, "overwrite_partitions", failing_write)
+    q = gold.start_gold_stream(spark, landing.read_message_stream(spark, source), crashed, trigger="available-now")
+    with pytest.raises(Exception, match="simulated executor loss"):
+        q.awaitTermination()
+    monkeypatch.setattr(common, "overwrite_partitions", real_write)
+    common.run_to_end(gold.start_gold_stream(spark, landing.read_message_stream(spark, source), crashed,
+                                             trigger="available-now"))
+    assert_same_rows(gold.read_candles(spark, crashed), gold.read_candles(spark, clean).collect())
+    assert_same_rows(gold.read_late(spark, crashed), gold.read_late(spark, clean).collect())
