@@ -30,6 +30,8 @@ DIRTY = [
     (17, '42', "not_object"),
     (18, 'NaN', "not_object"),
     (19, '{"id":"A","timestamp":1704067200000000}', ("A", None, None, 1704067200000000, None)),
+    (20, '{"id":"A"} trailing text', "not_json"),
+    (21, '{"id":"A"}\n', ("A", None, None, None, None)),
 ]
 
 

@@ -64,9 +64,17 @@ def parse_message(value: Column) -> Column:
     return F.from_json(value, RAW_SCHEMA, PARSE_OPTIONS)
 
 
-def is_object(parsed: Column) -> Column:
-    """True when the parsed message is a JSON object (decodable)."""
-    return parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+def is_object(parsed: Column, value: Column | None = None) -> Column:
+    """True when the parsed message is a JSON object (decodable).
+
+    Spark's reader stops after the first complete value, so text after the
+    closing brace would pass unnoticed; with ``value`` given, the message must
+    also end with that brace (trailing white space allowed).
+    """
+    ok = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
+    if value is not None:
+        ok = ok & value.rlike(r"\}\s*$")
+    return ok
 
 
 def to_price(text: Column) -> Column:
@@ -113,6 +121,6 @@ def reject_reason(value: Column, parsed: Column) -> Column:
     """Why a record yields no tick, or NULL when it decodes."""
     return (F.when(value.isNull(), F.lit(REASON_NULL))
             .when(value.rlike(r"^\s*$"), F.lit(REASON_EMPTY))
-            .when(is_object(parsed), F.lit(None).cast("string"))
+            .when(is_object(parsed, value), F.lit(None).cast("string"))
             .when(_valid_non_object(value), F.lit(REASON_NOT_OBJECT))
             .otherwise(F.lit(REASON_NOT_JSON)))

@@ -391,7 +391,7 @@ def _decodable_records(spark: SparkSession, folder: str) -> DataFrame:
     from ticklake.functions import decode
     rows = messages(spark, folder).select("record_id", "kafka_ts", "value",
                                           decode.parse_message(F.col("value")).alias("_p"))
-    return rows.where(decode.is_object(F.col("_p"))).drop("_p").dropDuplicates(["record_id"])
+    return rows.where(decode.is_object(F.col("_p"), F.col("value"))).drop("_p").distinct()
 
 
 def duplicate_message_report(spark: SparkSession, folder: str) -> DataFrame:

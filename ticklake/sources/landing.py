@@ -143,9 +143,9 @@ def decode_records(messages: DataFrame, extra: list[str] | None = None) -> DataF
     messages = spread_thin_input(messages)
     parsed = decode.parse_message(F.col("value"))
     extra_cols = [F.col(c) for c in (extra or [])]
-    rows = messages.select(F.col("record_id"), F.col("kafka_ts"), *extra_cols,
+    rows = messages.select(F.col("record_id"), F.col("kafka_ts"), *extra_cols, F.col("value"),
                            parsed.alias("_p"))
-    rows = rows.where(decode.is_object(F.col("_p")))
+    rows = rows.where(decode.is_object(F.col("_p"), F.col("value")))
     fields = decode.typed_fields(F.col("_p"))
     out = rows.select("record_id", "kafka_ts", *extra_cols, *fields)
     out = out.withColumn("event_time", decode.epoch_to_instant(F.col("timestamp")))
@@ -171,7 +171,7 @@ def quarantine(messages: DataFrame) -> DataFrame:
     parsed = decode.parse_message(F.col("value"))
     rows = messages.select("record_id", "kafka_partition", "kafka_offset", "kafka_ts",
                            "value", parsed.alias("_p"))
-    rows = rows.where(~F.coalesce(decode.is_object(F.col("_p")), F.lit(False)))
+    rows = rows.where(~F.coalesce(decode.is_object(F.col("_p"), F.col("value")), F.lit(False)))
     out = rows.select("record_id", "kafka_partition", "kafka_offset", "kafka_ts", "value",
                       decode.reject_reason(F.col("value"), F.col("_p")).alias("reason"))
     return out.distinct()
