@@ -31,23 +31,3 @@ def floor_micros(ts: Column, width_us: int) -> Column:
     """Epoch microseconds of ``ts`` floored to a multiple of ``width_us``."""
     us = F.unix_micros(ts.cast("timestamp"))
     return us - F.pmod(us, F.lit(width_us))
-
-
-def window_start_ntz(ts: Column, width_us: int) -> Column:
-    """Start of the aligned window holding ``ts``, as a zone-less UTC wall-clock time."""
-    return F.timestamp_micros(floor_micros(ts, width_us)).cast("timestamp_ntz")
-
-
-def plus_micros_ntz(ts_ntz: Column, micros: int) -> Column:
-    """A zone-less timestamp shifted by a fixed number of microseconds."""
-    return F.timestamp_micros(F.unix_micros(ts_ntz.cast("timestamp")) + F.lit(micros)).cast("timestamp_ntz")
-
-
-def ntz_to_instant(ts_ntz: Column) -> Column:
-    """A zone-less UTC wall-clock time read as an instant (the session zone is UTC)."""
-    return ts_ntz.cast("timestamp")
-
-
-def utc_date(ts: Column) -> Column:
-    """The UTC calendar date of an instant or a zone-less UTC time."""
-    return F.to_date(ts)

@@ -28,10 +28,6 @@ from ticklake.session import materialize
 
 EXACT_BELOW = 5_000
 
-OUTPUT_COLUMNS = ["table_name", "column_name", "data_type", "row_count", "null_count", "distinct_count",
-                  "min_value", "max_value"]
-
-
 def _canonical(field: T.StructField) -> Column:
     c = F.col(f"`{field.name}`")
     if isinstance(field.dataType, (T.DoubleType, T.FloatType)):

@@ -111,11 +111,6 @@ def unique_records(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
-def with_parsed(messages: DataFrame) -> DataFrame:
-    """Add ``_parsed``: the message's declared fields as text."""
-    return messages.withColumn("_parsed", decode.parse_message(F.col("value")))
-
-
 def spread_thin_input(df: DataFrame) -> DataFrame:
     """Spread a batch input that arrives in fewer splits than there are cores.
 
@@ -177,11 +172,6 @@ def quarantine(messages: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def arrival_order() -> Column:
-    """Sort key of arrival: broker time, then record id."""
-    return F.struct(F.col("kafka_ts"), F.col("record_id"))
-
-
 # One row per landed record id (DuckDB).
 TOPIC_LANDING_DEDUP_SQL = """
 SELECT DISTINCT ON (record_id) record_id, topic, kafka_partition, kafka_offset, kafka_ts, msg_key, value

@@ -67,11 +67,6 @@ def overwrite(df: DataFrame, name: str) -> None:
     df.write.insertInto(name, overwrite=True)
 
 
-def read(spark: SparkSession, name: str) -> DataFrame:
-    """A layer table as a DataFrame."""
-    return spark.table(name)
-
-
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
     """Any ``n`` rows of a table, no ordering: the interactive check of a layer."""
     return df.limit(n)
