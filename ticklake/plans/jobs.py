@@ -42,18 +42,22 @@ def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def bronze_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored Bronze table (stock_ticks) with its fixed schema."""
     return _read(spark, folder, STOCK_TICKS)
 
 
 def stored_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored one-minute candle table (stock_ohlcv_1m) with its fixed schema."""
     return _read(spark, folder, STOCK_OHLCV)
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed topic (tick_messages) with its fixed schema."""
     return landing.read_messages(spark, folder)
 
 
 def decoded(spark: SparkSession, folder: str, extra: list[str] | None = None) -> DataFrame:
+    """Decoded ticks of the landed topic, one per record; ``extra`` carries more landed columns."""
     return landing.decode_ticks(messages(spark, folder), extra)
 
 
@@ -375,14 +379,17 @@ def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_invariant_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored candle that breaks a candle rule, once per broken rule."""
     return quality.candle_violations(stored_candles(spark, folder))
 
 
 def tick_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Data-quality problem counts in Bronze per ticker and UTC trade date."""
     return quality.tick_quality(bronze_table(spark, folder))
 
 
 def message_field_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-level JSON fields seen in decodable messages, to spot producer schema drift."""
     return quality.field_census(_decodable_records(spark, folder))
 
 
@@ -395,30 +402,37 @@ def _decodable_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_message_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads sent more than once as different broker records (producer retries)."""
     return quality.duplicate_messages(landing.unique_records(messages(spark, folder)))
 
 
 def out_of_order_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Event-time disorder per broker partition in offset order, which decides watermark loss."""
     return quality.out_of_order(decoded(spark, folder, extra=["kafka_partition", "kafka_offset"]))
 
 
 def offset_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Completeness of the landed topic per broker partition: offset range, gaps, re-landings."""
     return quality.offset_gaps(messages(spark, folder))
 
 
 def ingestion_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate broker-minus-event-time lag percentiles per exchange, to size the watermark."""
     return quality.lag_quantiles(decoded(spark, folder))
 
 
 def ticker_variant_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticker spellings that differ only in case or surrounding white space."""
     return quality.ticker_variants(decoded(spark, folder))
 
 
 def tick_corrections_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticker-seconds ingested again with another price, volume or exchange."""
     return quality.corrections(bronze_table(spark, folder))
 
 
 def bronze_replay_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows ingested again with identical values, per hour of re-ingestion."""
     return quality.replays(bronze_table(spark, folder))
 
 
@@ -429,87 +443,108 @@ def _clean_candles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def candles_5m_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-minute candles rolled up from the de-duplicated stored minute candles."""
     return candle_ops.rollup(_clean_candles(spark, folder), "5 minutes")
 
 
 def candles_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly candles rolled up from the de-duplicated stored minute candles."""
     return candle_ops.rollup(_clean_candles(spark, folder), "1 hour")
 
 
 def daily_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily bars per ticker from the de-duplicated stored minute candles."""
     return candle_ops.daily_bars(_clean_candles(spark, folder))
 
 
 def candles_multi_width(spark: SparkSession, folder: str) -> DataFrame:
+    """Candles of 1, 5, 15 and 60 minutes from the landed ticks in one aggregate."""
     return candle_ops.multi_width_candles(decoded(spark, folder))
 
 
 def sliding_candles_5m(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-minute candles starting every minute, from the landed ticks."""
     return candle_ops.sliding_candles(decoded(spark, folder), 5, 1)
 
 
 def candles_gap_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """A complete minute series per ticker and day, gaps filled from the last close."""
     return candle_ops.gap_filled(_clean_candles(spark, folder))
 
 
 def vwap_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume-weighted average price per ticker and minute from the landed ticks."""
     return indicators.vwap_minute(decoded(spark, folder))
 
 
 def vwap_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily volume-weighted average price per ticker from de-duplicated Bronze rows."""
     silver = layers.silver_rows(bronze_table(spark, folder), F.current_timestamp())
     return indicators.vwap_daily(silver)
 
 
 def gold_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each ticker's latest stored candle trails the newest candle."""
     return indicators.freshness(stored_candles(spark, folder))
 
 
 def candle_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of minutes with a candle per ticker and day, to spot feed outages."""
     return indicators.completeness(_clean_candles(spark, folder))
 
 
 def minute_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Log return of each minute close against the previous candle of the day."""
     return indicators.minute_returns(_clean_candles(spark, folder))
 
 
 def rolling_volatility_30m(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling 30-minute sample volatility of minute log returns."""
     return indicators.rolling_volatility(indicators.minute_returns(_clean_candles(spark, folder)), 30)
 
 
 def moving_average_20(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean close over each candle and up to 19 before it that day."""
     return indicators.moving_average(_clean_candles(spark, folder), 20)
 
 
 def ema_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Exponential moving average of the close per ticker and day (alpha 2/21)."""
     return indicators.ema_close(_clean_candles(spark, folder), 20)
 
 
 def top_movers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest absolute daily percentage moves per trading day."""
     return indicators.top_movers(_clean_candles(spark, folder), 10)
 
 
 def most_active_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten tickers with the most volume per trading day."""
     return indicators.most_active(_clean_candles(spark, folder), 10)
 
 
 def volume_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes whose volume exceeds mean + 3 std of the previous 30 candles."""
     return indicators.volume_spikes(_clean_candles(spark, folder))
 
 
 def intraday_volume_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Average share of daily volume per minute of the day, per ticker."""
     return indicators.intraday_volume_profile(_clean_candles(spark, folder))
 
 
 def price_outlier_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw ticks more than 5% away from the median of their ticker and minute."""
     return temporal.price_outliers(bronze_table(spark, folder))
 
 
 def cross_exchange_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Price dispersion of a ticker across exchanges within one second."""
     return temporal.cross_exchange_spread(bronze_table(spark, folder))
 
 
 def exchange_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly ticks, volume and distinct tickers per exchange."""
     return temporal.exchange_activity(decoded(spark, folder))
 
 
@@ -525,19 +560,23 @@ def price_as_of_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_tickers_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct tickers per minute: sketched, exact where the count is small."""
     return temporal.distinct_tickers_per_minute(decoded(spark, folder))
 
 
 def heavy_hitter_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickers carrying at least 1% of all decoded ticks."""
     return temporal.heavy_hitters(decoded(spark, folder))
 
 
 def price_quantiles_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate price quartiles per ticker and day from de-duplicated Bronze rows."""
     silver = layers.silver_rows(bronze_table(spark, folder), F.current_timestamp())
     return temporal.price_quantiles(silver)
 
 
 def session_activity_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of each ticker's ticks separated by at least a minute of silence."""
     return temporal.bursts(bronze_table(spark, folder), 60)
 
 
@@ -562,20 +601,24 @@ def open_close_order_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ticker_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """The ticker universe: first and last tick, trading days and ticks per ticker."""
     return temporal.first_last_seen(decoded(spark, folder))
 
 
 def ticker_kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickers clustered (k-means) by return, volatility and activity profile."""
     checkpoint_root(spark)
     return models.kmeans_clusters(_clean_candles(spark, folder))
 
 
 def next_minute_direction_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistic model of next-minute direction, trained on earlier days, scored on held-out days."""
     checkpoint_root(spark)
     return models.direction_model(_clean_candles(spark, folder))
 
 
 def volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-minute volume forecast for the next session: mean of the last five sessions."""
     return models.volume_forecast(_clean_candles(spark, folder))
 
 
