@@ -50,6 +50,7 @@ def _record_stream(spark, args):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments and run the chosen job."""
     args = _parser().parse_args(argv)
     spark = build_session()
     trigger = "available-now" if args.available_now else args.trigger

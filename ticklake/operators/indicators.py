@@ -23,6 +23,7 @@ def _positive(c: Column) -> Column:
 
 
 def with_day(candles: DataFrame) -> DataFrame:
+    """Add ``_day``, the UTC date of ``window_start``: the partition of the per-day windows."""
     return candles.withColumn("_day", F.to_date("window_start"))
 
 

@@ -134,6 +134,7 @@ def create_dated_gold(spark: SparkSession, name: str, root: str | None = None) -
 
 
 def with_window_date(candles: DataFrame) -> DataFrame:
+    """Gold rows plus ``window_date``, the partition column of a date-partitioned Gold table."""
     return candles.select(*schemas.GOLD_COLUMNS, F.to_date("window_start").alias("window_date"))
 
 

@@ -199,6 +199,7 @@ def read_late(spark: SparkSession, paths: GoldStreamPaths) -> DataFrame:
 
 
 def late_schema() -> T.StructType:
+    """Schema of the late-tick side table."""
     return T.StructType([
         T.StructField("record_id", T.LongType()), T.StructField("id", T.StringType()),
         T.StructField("event_time", T.TimestampType()), T.StructField("kafka_ts", T.TimestampType()),
