@@ -49,6 +49,11 @@ def _record_stream(spark, args):
     return landing.read_message_stream(spark, args.source)
 
 
+def _copies(args) -> str | None:
+    """A broker read has no landing copies to collapse; landed files may."""
+    return None if args.kafka_servers else "10 minutes"
+
+
 def main(argv: list[str] | None = None) -> None:
     """Parse the arguments and run the chosen job."""
     args = _parser().parse_args(argv)
@@ -68,12 +73,12 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "bronze-stream":
         q = stream_layers.start_bronze_stream(spark, _record_stream(spark, args),
                                               args.target or schemas.BRONZE_TABLE, args.checkpoint,
-                                              trigger=trigger, root=args.root)
+                                              trigger=trigger, root=args.root, dedup_delay=_copies(args))
         common.run_to_end(q)
     elif args.job == "gold-stream":
         paths = gold_stream.GoldStreamPaths(args.checkpoint, args.candles, args.late)
         common.run_to_end(gold_stream.start_gold_stream(spark, _record_stream(spark, args), paths,
-                                                        trigger=trigger))
+                                                        trigger=trigger, dedup_delay=_copies(args)))
 
 
 if __name__ == "__main__":

@@ -49,12 +49,18 @@ def start_without_idle_batches(spark: SparkSession, writer: DataStreamWriter) ->
         spark.conf.set(key, before)
 
 
-def unique_record_stream(records: DataFrame, delay: str = "10 minutes") -> DataFrame:
+def unique_record_stream(records: DataFrame, delay: str | None = "10 minutes") -> DataFrame:
     """Collapse landing copies of a record (same record_id) in a stream.
 
     Copies carry the same broker time, so keys are remembered only for
-    ``delay`` of broker time and the state stays bounded.
+    ``delay`` of broker time and the state stays bounded.  Spark treats a row
+    more than ``delay`` behind the newest broker time already seen as late and
+    drops it, so this suits landed files that arrive in broker-time order.  A
+    live broker read delivers each offset once and has no copies: pass
+    ``delay=None`` there, and nothing is dropped.
     """
+    if delay is None:
+        return records
     return records.withWatermark("kafka_ts", delay).dropDuplicatesWithinWatermark(["record_id"])
 
 

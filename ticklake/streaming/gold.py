@@ -168,7 +168,7 @@ def lateness_rows(late: DataFrame) -> DataFrame:
 def start_gold_stream(spark: SparkSession, records: DataFrame, paths: GoldStreamPaths,
                       delay: str = "10 seconds", width: str = "1 minute",
                       trigger: str | None = common.DEFAULT_TRIGGER,
-                      dedup_delay: str = "10 minutes") -> StreamingQuery:
+                      dedup_delay: str | None = "10 minutes") -> StreamingQuery:
     """Start the candle stream over a stream of landed records."""
     delay_us = timefn.parse_duration(delay)
     width_us = timefn.parse_duration(width)

@@ -41,7 +41,7 @@ def bronze_stream_rows(records: DataFrame) -> DataFrame:
 
 def start_bronze_stream(spark: SparkSession, records: DataFrame, target: str, checkpoint: str,
                         trigger: str | None = common.DEFAULT_TRIGGER, root: str | None = None,
-                        dedup_delay: str = "10 minutes") -> StreamingQuery:
+                        dedup_delay: str | None = "10 minutes") -> StreamingQuery:
     """Append every decoded record of ``records`` to the Bronze table ``target``.
 
     ``target`` should have this stream as its only writer (the file sink's
