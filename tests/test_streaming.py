@@ -183,14 +183,28 @@ def test_silence_stream_equals_batch(spark, tmp_path):
     source = str(tmp_path / "landing")
     chunks = _split_by_arrival(table_folder("odd"), 2)
     seconds = f"gold.seconds_test_{os.getpid()}"
-    alerts, ckpt = str(tmp_path / "alerts"), str(tmp_path / "silence-ckpt")
+    alerts, ckpt = f"gold.alerts_test_{os.getpid()}", str(tmp_path / "silence-ckpt")
     for i in range(2):
         _landed_files(source, chunks[: i + 1])
         common.run_to_end(monitors.start_silence_stream(spark, landing.read_message_stream(spark, source), seconds,
                                                         alerts, ckpt, trigger="available-now"))
     batch = temporal.silence_gaps(jobs.decoded(spark, table_folder("odd")))
     cols = ["id", "gap_start", "gap_end", "gap_seconds"]
-    assert_same_rows(spark.read.parquet(alerts).select(*cols), batch.select(*cols).collect())
+    assert_same_rows(spark.table(alerts).select(*cols), batch.select(*cols).collect())
+
+
+def test_late_tick_removes_a_days_only_alert(spark, tmp_path):
+    source = str(tmp_path / "landing")
+    ckpt = str(tmp_path / "silence-ckpt")
+    seconds, alerts = f"gold.seconds_gap_{os.getpid()}", f"gold.alerts_gap_{os.getpid()}"
+    first = [_record(1, 0, 10.0), _record(2, 400, 11.0)]
+    late = [_record(3, 200, 12.0)]
+    for i, chunks in enumerate(([first], [first, late])):
+        _landed_files(source, chunks)
+        common.run_to_end(monitors.start_silence_stream(spark, landing.read_message_stream(spark, source), seconds,
+                                                        alerts, ckpt, trigger="available-now"))
+        n = spark.table(alerts).count()
+        assert n == (1 if i == 0 else 0)
 
 
 def test_silver_stream_equals_batch(spark, tmp_path):

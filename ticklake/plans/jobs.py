@@ -331,13 +331,11 @@ def stream_ticker_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps of more than five minutes between a ticker's ticks within a day, kept by a stream."""
     base = _stream_dirs(spark, "silence-stream")
     seconds = unique_table_name("gold", "tick_seconds")
-    q = monitors.start_silence_stream(spark, landing.read_message_stream(spark, folder), seconds,
-                                      f"{base}/alerts", f"{base}/checkpoint", trigger="available-now")
+    alerts = unique_table_name("gold", "silence_alerts")
+    q = monitors.start_silence_stream(spark, landing.read_message_stream(spark, folder), seconds, alerts,
+                                      f"{base}/checkpoint", trigger="available-now")
     common.run_to_end(q)
-    alerts = common.read_or_none(spark, f"{base}/alerts")
-    if alerts is None:
-        return spark.createDataFrame([], "id string, gap_start timestamp, gap_end timestamp, gap_seconds bigint")
-    return alerts.select("id", "gap_start", "gap_end", "gap_seconds")
+    return spark.table(alerts).select("id", "gap_start", "gap_end", "gap_seconds")
 
 
 # ---------------------------------------------------------------- audits and reports
