@@ -275,3 +275,23 @@ def test_gold_stream_survives_a_crash_mid_batch(spark, tmp_path, monkeypatch):
                                              trigger="available-now"))
     assert_same_rows(gold.read_candles(spark, crashed), gold.read_candles(spark, clean).collect())
     assert_same_rows(gold.read_late(spark, crashed), gold.read_late(spark, clean).collect())
+
+
+def test_bronze_stream_failure_mid_batch_then_restart(spark, tmp_path):
+    source = str(tmp_path / "landing")
+    chunks = _split_by_arrival(table_folder("odd"), 2)
+    _landed_files(source, chunks)
+    target = f"bronze.crash_test_{os.getpid()}"
+    ckpt = str(tmp_path / "bronze-ckpt")
+    poison = chunks[1].column("record_id")[chunks[1].num_rows // 2].as_py()
+    failing = landing.read_message_stream(spark, source).withColumn(
+        "value", F.when(F.col("record_id") == poison, F.raise_error(F.lit("simulated task failure")))
+        .otherwise(F.col("value")))
+    q = stream_layers.start_bronze_stream(spark, failing, target, ckpt, trigger="available-now")
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    common.run_to_end(stream_layers.start_bronze_stream(spark, landing.read_message_stream(spark, source), target,
+                                                        ckpt, trigger="available-now"))
+    cols = ["id", "price", "volume", "raw_timestamp", "exchange", "event_time"]
+    batch = layers.bronze_rows(jobs.decoded(spark, table_folder("odd")), F.current_timestamp())
+    assert_same_rows(spark.table(target).select(*cols), batch.select(*cols).collect())
