@@ -432,3 +432,20 @@ def test_replace_minutes_keeps_other_rows(spark, candle_rows):
     expected += [tuple(r) for r in fresh]
     got = spark.table(target).drop("window_date")
     assert_same_rows(got, expected)
+
+
+def test_pipeline_daily_counts(spark, decoded_rows, bronze_rows, candle_rows):
+    def day(t):
+        return None if t is None else t.date()
+    expected = collections.defaultdict(lambda: [0, 0, set(), 0, 0])
+    for r in decoded_rows:
+        expected[day(r.event_time)][0] += 1
+    for r in bronze_rows:
+        expected[day(r.event_time)][1] += 1
+        expected[day(r.event_time)][2].add((r.id, r.raw_timestamp))
+    best = _latest_by_key(candle_rows, lambda r: (r.ticker, r.window_start), lambda r: r.tick_count)
+    for v in best.values():
+        expected[v[0].window_start.date()][3] += 1
+        expected[v[0].window_start.date()][4] += v[0].tick_count
+    rows = [(d, a, b, len(k), c, t) for d, (a, b, k, c, t) in expected.items()]
+    assert_same_rows(jobs.pipeline_daily_counts(spark, table_folder(ODD)), rows)

@@ -434,6 +434,34 @@ def bronze_replay_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.replays(bronze_table(spark, folder))
 
 
+def pipeline_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC event date: ticks decoded from the topic, Bronze rows, Silver keys, stored
+    candles and the ticks they count, to see at a glance where a day loses or gains rows.
+
+    Each source is aggregated to one row per date first; only those small
+    aggregates are joined.  Rows without an event time are counted under a
+    NULL date.
+    """
+    ticks = decoded(spark, folder).groupBy(F.to_date("event_time").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("decoded_ticks"))
+    bronze = bronze_table(spark, folder).groupBy(F.to_date("event_time").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("bronze_rows"),
+        # A struct is never NULL, so keys with NULL parts count as keys, as Silver groups them.
+        F.count_distinct(F.struct("id", "raw_timestamp")).alias("_keys"))
+    candles = dedup.keep_largest_count(stored_candles(spark, folder)).groupBy(
+        F.to_date("window_start").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("stored_candles"), F.sum("tick_count").alias("candle_ticks"))
+    out = ticks.join(bronze, ticks["event_date"].eqNullSafe(bronze["event_date"]), "full_outer").select(
+        F.coalesce(ticks["event_date"], bronze["event_date"]).alias("event_date"), "decoded_ticks",
+        "bronze_rows", "_keys")
+    out = out.join(candles, out["event_date"].eqNullSafe(candles["event_date"]), "full_outer").select(
+        F.coalesce(out["event_date"], candles["event_date"]).alias("event_date"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(n) for c, n in (
+            ("decoded_ticks", "decoded_ticks"), ("bronze_rows", "bronze_rows"), ("_keys", "silver_keys"),
+            ("stored_candles", "stored_candles"), ("candle_ticks", "candle_ticks"))])
+    return out
+
+
 # ---------------------------------------------------------------- candles and indicators
 
 def _clean_candles(spark: SparkSession, folder: str) -> DataFrame:
