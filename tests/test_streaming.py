@@ -295,3 +295,16 @@ def test_bronze_stream_failure_mid_batch_then_restart(spark, tmp_path):
     cols = ["id", "price", "volume", "raw_timestamp", "exchange", "event_time"]
     batch = layers.bronze_rows(jobs.decoded(spark, table_folder("odd")), F.current_timestamp())
     assert_same_rows(spark.table(target).select(*cols), batch.select(*cols).collect())
+
+
+def test_streaming_sql_over_a_named_tick_stream(spark, tmp_path):
+    source = str(tmp_path / "landing")
+    _landed_files(source, _split_by_arrival(table_folder("odd"), 1))
+    stream_layers.register_tick_stream(landing.read_message_stream(spark, source), "tick_stream_test")
+    counts = spark.sql("SELECT exchange, count(*) AS n FROM tick_stream_test GROUP BY exchange")
+    q = (counts.writeStream.outputMode("complete").format("memory").queryName("tick_counts_test")
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    common.run_to_end(q)
+    # The landed file holds each copy of a record, as the view does: compare with undeduplicated decoding.
+    expected = landing.decode_records(jobs.messages(spark, table_folder("odd"))).groupBy("exchange").count()
+    assert_same_rows(spark.table("tick_counts_test"), expected.collect())

@@ -33,6 +33,18 @@ MERGED_SILVER_COLUMNS = ["ticker", "raw_timestamp", "price", "volume", "event_ti
                          "ingested_at"]
 
 
+def register_tick_stream(records: DataFrame, name: str = "tick_stream") -> DataFrame:
+    """Decode a stream of landed records and register it as a temporary view.
+
+    Streaming SQL can then read it by name for the life of the session, e.g.
+    ``spark.sql("SELECT id, count(*) FROM tick_stream GROUP BY id")``, and start
+    any sink on the result.
+    """
+    ticks = landing.decode_records(records)
+    ticks.createOrReplaceTempView(name)
+    return ticks
+
+
 def bronze_stream_rows(records: DataFrame) -> DataFrame:
     """Decoded, stamped Bronze rows of a stream of landed records."""
     clock = F.date_trunc("millisecond", F.current_timestamp())
