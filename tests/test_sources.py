@@ -61,3 +61,14 @@ def test_compaction_swaps_in_fewer_files(spark):
     after = spark.table(name).inputFiles()
     assert before >= 16 and len(after) < before and not any(f.startswith(old + "/") for f in after)
     assert_same_rows(spark.table(name), src.collect())
+
+
+def test_command_line_chains_bronze_and_silver_streams(spark, tmp_path):
+    bronze = f"bronze.cli_stream_{uuid.uuid4().hex[:8]}"
+    silver = f"silver.cli_stream_{uuid.uuid4().hex[:8]}"
+    main(["bronze-stream", "--source", table_folder("sf0.001"), "--target", bronze,
+          "--checkpoint", str(tmp_path / "b"), "--available-now"])
+    main(["silver-stream", "--source", bronze, "--target", silver, "--checkpoint", str(tmp_path / "s"),
+          "--available-now"])
+    keys = spark.table(bronze).select("id", "raw_timestamp").distinct().count()
+    assert spark.table(silver).count() == keys > 0

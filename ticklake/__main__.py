@@ -5,6 +5,7 @@
     python -m ticklake gold          --source LANDING_DIR --target gold.stock_ohlcv_1m
     python -m ticklake medallion     --source LANDING_DIR
     python -m ticklake bronze-stream --source LANDING_DIR --target bronze.stock_ticks --checkpoint DIR
+    python -m ticklake silver-stream --source bronze.stock_ticks --target silver.stock_ticks_merged --checkpoint DIR
     python -m ticklake gold-stream   --source LANDING_DIR --checkpoint DIR --candles DIR --late DIR
 
 ``LANDING_DIR`` holds the landed topic as ``tick_messages*.parquet`` files (or
@@ -28,7 +29,8 @@ from ticklake.streaming import layers as stream_layers
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="ticklake")
-    p.add_argument("job", choices=["bronze", "silver", "gold", "medallion", "bronze-stream", "gold-stream"])
+    p.add_argument("job", choices=["bronze", "silver", "gold", "medallion", "bronze-stream", "silver-stream",
+                                   "gold-stream"])
     p.add_argument("--source", required=True)
     p.add_argument("--target")
     p.add_argument("--checkpoint")
@@ -75,6 +77,11 @@ def main(argv: list[str] | None = None) -> None:
                                               args.target or schemas.BRONZE_TABLE, args.checkpoint,
                                               trigger=trigger, root=args.root, dedup_delay=_copies(args))
         common.run_to_end(q)
+    elif args.job == "silver-stream":
+        q = stream_layers.start_silver_stream(spark, spark.readStream.table(args.source),
+                                              args.target or "silver.stock_ticks_merged", args.checkpoint,
+                                              trigger=trigger, root=args.root)
+        common.run_to_end(q)
     elif args.job == "gold-stream":
         paths = gold_stream.GoldStreamPaths(args.checkpoint, args.candles, args.late)
         common.run_to_end(gold_stream.start_gold_stream(spark, _record_stream(spark, args), paths,
