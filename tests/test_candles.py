@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from conftest import assert_same_rows, rows_of, table_folder
+from support import assert_same_rows, rows_of, table_folder
 from ticklake.operators import candles, dedup
 from ticklake.plans import jobs, layers
 from ticklake.sources import landing

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from conftest import table_folder
+from support import table_folder
 from ticklake import schemas
 from ticklake.sources import landing
 

@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from support import assert_same_rows
 from ticklake.operators import dedup
 from ticklake.plans import layers
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from conftest import assert_same_rows, norm, table_folder
+from support import assert_same_rows, norm, table_folder
 from ticklake.plans import jobs
 
 ODD = "odd"

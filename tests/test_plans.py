@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import rows_of, table_folder
+from support import rows_of, table_folder
 from ticklake.plans import jobs, layers
 from ticklake.sources import landing
 

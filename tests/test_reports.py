@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, duck, table_folder
+from support import assert_same_rows, duck, table_folder
 from ticklake.operators import candles, dedup, indicators, quality, temporal
 from ticklake.plans import jobs
 from ticklake.sources import landing

@@ -1,7 +1,7 @@
 import datetime as dt
 import uuid
 
-from conftest import assert_same_rows, table_folder
+from support import assert_same_rows, table_folder
 from ticklake import schemas
 from ticklake.__main__ import main
 from ticklake.sources import landing, tables

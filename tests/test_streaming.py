@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from conftest import assert_same_rows, table_folder
+from support import assert_same_rows, table_folder
 from ticklake import schemas
 from ticklake.operators import lateness, temporal
 from ticklake.plans import jobs, layers
