@@ -308,3 +308,18 @@ def test_streaming_sql_over_a_named_tick_stream(spark, tmp_path):
     # The landed file holds each copy of a record, as the view does: compare with undeduplicated decoding.
     expected = landing.decode_records(jobs.messages(spark, table_folder("odd"))).groupBy("exchange").count()
     assert_same_rows(spark.table("tick_counts_test"), expected.collect())
+
+
+def test_watermark_rules_match_plain_python_at_larger_scale(spark):
+    folder = table_folder("sf0.01")
+    rows = jobs.decoded(spark, folder).where("event_time is not null").collect()
+    ticks = [dict(record_id=r.record_id, id=r.id, price=r.price, volume=r.volume, kafka_ts=r.kafka_ts,
+                  et=int(r.event_time.timestamp()), arrival=(r.kafka_ts, r.record_id)) for r in rows]
+    accepted, late, final_max = brute.per_record_watermark(ticks)
+    cs = brute.candles(accepted, lambda t: t["id"], lambda t: t["arrival"])
+    expected = [(k[0], _ts(k[1] - BASE), _ts(k[1] - BASE + 60)) + v for k, v in cs.items()
+                if k[1] + 60 <= final_max - 10]
+    decoded = jobs.decoded(spark, folder)
+    assert_same_rows(gold.final_candles(decoded), expected)
+    assert sorted(r.record_id for r in lateness.late_ticks(decoded).collect()) == sorted(
+        t["record_id"] for t, _ in late)
