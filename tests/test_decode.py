@@ -73,7 +73,7 @@ def test_copies_collapse(dirty):
     assert landing.decode_ticks(dirty).where(F.col("record_id") == 1).count() == 1
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+@pytest.mark.parametrize("folder", ["odd", "sf0.01", "sf0.1"])
 def test_decode_matches_plain_python(spark, folder):
     msgs = landing.read_messages(spark, table_folder(folder))
     got = {r.record_id: r for r in landing.decode_ticks(msgs).collect()}
