@@ -11,7 +11,7 @@ def test_kafka_options_plain_and_scram():
     plain = landing.kafka_options("stock-stream", "broker:9092")
     assert plain == {"subscribe": "stock-stream", "kafka.bootstrap.servers": "broker:9092",
                      "kafka.security.protocol": "PLAINTEXT", "startingOffsets": "earliest",
-                     "failOnDataLoss": "false"}
+                     "failOnDataLoss": "true"}
     # Made-up credentials for the test.
     jaas = ('org.apache.kafka.common.security.scram.ScramLoginModule required '
             'username="user" password="not-a-secret";')

@@ -6,7 +6,7 @@
     python -m ticklake medallion     --source LANDING_DIR
     python -m ticklake bronze-stream --source LANDING_DIR --target bronze.stock_ticks --checkpoint DIR
     python -m ticklake silver-stream --source bronze.stock_ticks --target silver.stock_ticks_merged --checkpoint DIR
-    python -m ticklake gold-stream   --source LANDING_DIR --checkpoint DIR --candles DIR --late DIR
+    python -m ticklake gold-stream   --source LANDING_DIR --target gold.stock_ohlcv_1m --checkpoint DIR --candles DIR --late DIR
 
 ``LANDING_DIR`` holds the landed topic as ``tick_messages*.parquet`` files (or
 ``--kafka-servers`` / ``--topic`` read the broker directly for the streams).
@@ -18,6 +18,7 @@ session's shared checkpoint folder).
 from __future__ import annotations
 
 import argparse
+from pathlib import Path
 
 from ticklake import build_session, schemas
 from ticklake.plans import layers
@@ -31,7 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="ticklake")
     p.add_argument("job", choices=["bronze", "silver", "gold", "medallion", "bronze-stream", "silver-stream",
                                    "gold-stream"])
-    p.add_argument("--source", required=True)
+    p.add_argument("--source")
     p.add_argument("--target")
     p.add_argument("--checkpoint")
     p.add_argument("--candles")
@@ -42,23 +43,25 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--trigger", default=common.DEFAULT_TRIGGER)
     p.add_argument("--kafka-servers")
     p.add_argument("--topic", default="stock-stream")
+    p.add_argument("--kafka-protocol", default="PLAINTEXT")
+    p.add_argument("--kafka-mechanism")
+    p.add_argument("--kafka-jaas-file", help="file that holds the JAAS line, so that no secret is on the command line")
     return p
 
 
 def _record_stream(spark, args):
     if args.kafka_servers:
-        return landing.read_kafka_stream(spark, topic=args.topic, servers=args.kafka_servers)
+        jaas = Path(args.kafka_jaas_file).read_text().strip() if args.kafka_jaas_file else None
+        return landing.read_kafka_stream(spark, topic=args.topic, servers=args.kafka_servers,
+                                         protocol=args.kafka_protocol, mechanism=args.kafka_mechanism, jaas_config=jaas)
     return landing.read_message_stream(spark, args.source)
 
 
-def _copies(args) -> str | None:
-    """A broker read has no landing copies to collapse; landed files may."""
-    return None if args.kafka_servers else "10 minutes"
-
-
 def main(argv: list[str] | None = None) -> None:
     """Parse the arguments and run the chosen job."""
     args = _parser().parse_args(argv)
+    if not args.source and not (args.kafka_servers and args.job in ("bronze-stream", "gold-stream")):
+        raise SystemExit("--source is needed unless a stream reads from --kafka-servers")
     spark = build_session()
     trigger = "available-now" if args.available_now else args.trigger
     if args.job == "bronze":
@@ -75,7 +78,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "bronze-stream":
         q = stream_layers.start_bronze_stream(spark, _record_stream(spark, args),
                                               args.target or schemas.BRONZE_TABLE, args.checkpoint,
-                                              trigger=trigger, root=args.root, dedup_delay=_copies(args))
+                                              trigger=trigger, root=args.root, copies=not args.kafka_servers)
         common.run_to_end(q)
     elif args.job == "silver-stream":
         q = stream_layers.start_silver_stream(spark, spark.readStream.table(args.source),
@@ -85,7 +88,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "gold-stream":
         paths = gold_stream.GoldStreamPaths(args.checkpoint, args.candles, args.late)
         common.run_to_end(gold_stream.start_gold_stream(spark, _record_stream(spark, args), paths,
-                                                        trigger=trigger, dedup_delay=_copies(args)))
+                                                        trigger=trigger, copies=not args.kafka_servers,
+                                                        target=args.target or schemas.GOLD_TABLE))
 
 
 if __name__ == "__main__":

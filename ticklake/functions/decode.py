@@ -67,19 +67,30 @@ def parse_message(value: Column) -> Column:
 def is_object(parsed: Column, value: Column | None = None) -> Column:
     """True when the parsed message is a JSON object (decodable).
 
-    Spark's reader stops after the first complete value, so text after the
-    closing brace would pass unnoticed; with ``value`` given, the message must
-    also end with that brace (trailing white space allowed).
+    Spark's reader stops after the first complete value, so text after it would
+    pass unnoticed; with ``value`` given, the object must also be all there is.
     """
     ok = parsed.isNotNull() & parsed["_corrupt_record"].isNull()
-    if value is not None:
-        ok = ok & value.rlike(r"\}\s*$")
-    return ok
+    return ok if value is None else ok & is_single(value)
+
+
+def is_single(value: Column) -> Column:
+    """True when a text that begins with a JSON object holds nothing else.
+
+    A text with one closing brace, at its end, is a single flat object.  Any
+    other is read again as the first of two elements of an array: only then is
+    the array complete and of that length.
+    """
+    again = F.from_json(F.concat(F.lit("["), value, F.lit(', "end"]')), "array<string>", PARSE_OPTIONS)
+    whole = (F.size(again) == 2) & (F.get(again, F.lit(1)) == "end")
+    return F.when(value.rlike(r"^[^}]*\}\s*$"), True).when(
+        value.rlike(r"\}\s*$"), F.coalesce(whole, F.lit(False))).otherwise(False)
 
 
 def to_price(text: Column) -> Column:
     """Price text to DOUBLE: numbers, bare NaN/Infinity and numeric strings."""
-    expr = text.try_cast("double")
+    number = r"^\s*([-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?|[-+]?(NaN|Infinity))\s*$"
+    expr = F.when(text.rlike(number), text.try_cast("double"))
     for token, number in _BARE_NON_NUMERIC.items():
         expr = F.when(text == F.lit(token), F.lit(number)).otherwise(expr)
     return expr

@@ -21,7 +21,12 @@ MINUTE_US = timefn.MICROS_PER_MINUTE
 
 
 def _arrival(ts: str, rid: str) -> Column:
-    return F.struct(F.col(ts), F.col(rid))
+    """One number that orders by ``ts``, then by ``rid`` (below 2**53); without ``ts`` a record comes first.
+
+    A struct of both would make Spark sort every tick; a number is aggregated by hash.
+    """
+    micros = F.coalesce(F.unix_micros(ts), F.lit(-10 ** 17)).cast("decimal(20,0)")
+    return (micros * F.lit(2 ** 53).cast("decimal(17,0)") + F.col(rid).cast("decimal(17,0)")).cast("decimal(38,0)")
 
 
 def tumbling_candles(ticks: DataFrame, ticker: str = "id", ts: str = "event_time",
@@ -53,7 +58,9 @@ def tumbling_candles(ticks: DataFrame, ticker: str = "id", ts: str = "event_time
 
 def event_order_candles(ticks: DataFrame, ticker: str = "id") -> DataFrame:
     """Candles whose open/close follow event time, ties broken by arrival."""
-    order = F.struct(F.col("event_time"), F.col("kafka_ts"), F.col("record_id"))
+    second = F.pmod(F.unix_seconds("event_time"), F.lit(60)).cast("decimal(2,0)")
+    arrival = _arrival("kafka_ts", "record_id")  # stays below 10**34 either way
+    order = (second * F.lit("1" + "0" * 35).cast("decimal(36,0)") + arrival).cast("decimal(38,0)")
     return tumbling_candles(ticks, ticker=ticker, order=order)
 
 

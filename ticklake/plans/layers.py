@@ -112,13 +112,28 @@ def run_medallion(spark: SparkSession, messages: DataFrame, bronze: str = schema
     latest = materialize(dedup.keep_latest(decoded, ["id", "timestamp"],
                                            [F.col("kafka_ts").desc(), F.col("record_id").desc()]),
                          "medallion-silver")
-    tables.overwrite(latest.select(F.col("id").alias("ticker"), "price", "volume", "event_time",
-                                   "exchange", clock.alias("processed_at")), silver)
+    fresh = latest.select(F.col("id").alias("ticker"), "price", "volume", "event_time", "exchange",
+                          clock.alias("processed_at"))
+    tables.overwrite(materialize(keep_older(spark.table(silver), fresh).unionByName(fresh), "medallion-merged"), silver)
     result = materialize(candles.tumbling_candles(latest), "medallion-gold")
     tables.append(result, gold)
     return result
 
 
+def keep_older(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored Silver rows whose ticker and second ``fresh`` does not bring again.
+
+    Ticks without a valid event time have no second to compare; they are
+    replaced only by a row with the same values.
+    """
+    keys = fresh.select("ticker", "event_time", "price", "volume", "exchange").distinct()
+    same = stored["ticker"].eqNullSafe(keys["ticker"]) & stored["event_time"].eqNullSafe(keys["event_time"])
+    equal = F.lit(True)
+    for name in ("price", "volume", "exchange"):
+        equal = equal & stored[name].eqNullSafe(keys[name])
+    return stored.join(keys, same & (stored["event_time"].isNotNull() | equal), "left_anti")
+
+
 # ---------------------------------------------------------------- rebuilds
 
 def candles_from_bronze(bronze: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def kafka_options(topic: str, servers: str, protocol: str = "PLAINTEXT",
         "kafka.bootstrap.servers": servers,
         "kafka.security.protocol": protocol,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
     if mechanism:
         options["kafka.sasl.mechanism"] = mechanism

@@ -11,7 +11,7 @@ so a replay rewrites the same files instead of appending them again.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ticklake.operators import dedup
-from ticklake.session import materialize, path_exists
+from ticklake.session import materialize, path_exists, remove_own, stage
 
 DEFAULT_TRIGGER = "60 seconds"
+# Held while a stream starts under a changed session setting.
+_STARTING = Lock()
 
 
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
@@ -41,27 +43,25 @@ def start_without_idle_batches(spark: SparkSession, writer: DataStreamWriter) ->
     this setting when it starts; the session's value is restored right after.
     """
     key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    before = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, before)
-
-
-def unique_record_stream(records: DataFrame, delay: str | None = "10 minutes") -> DataFrame:
-    """Collapse landing copies of a record (same record_id) in a stream.
-
-    Copies carry the same broker time, so keys are remembered only for
-    ``delay`` of broker time and the state stays bounded.  Spark treats a row
-    more than ``delay`` behind the newest broker time already seen as late and
-    drops it, so this suits landed files that arrive in broker-time order.  A
-    live broker read delivers each offset once and has no copies: pass
-    ``delay=None`` there, and nothing is dropped.
+    with _STARTING:
+        before = spark.conf.get(key, "true")
+        spark.conf.set(key, "false")
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(key, before)
+
+
+def unique_record_stream(records: DataFrame, copies: bool = True) -> DataFrame:
+    """Collapse landing copies of a record (same record_id) in a stream; no record is ever dropped as late.
+
+    The ids taken so far are kept as state, so a file that lands hours after
+    its broker time still counts, and so does a copy that lands then.  The state
+    grows by one number per record; the RocksDB provider of ``build_session``
+    keeps it on disk.  A live broker read delivers each offset once and has no
+    copies: pass ``copies=False`` there, and no state is kept.
     """
-    if delay is None:
-        return records
-    return records.withWatermark("kafka_ts", delay).dropDuplicatesWithinWatermark(["record_id"])
+    return records.dropDuplicates(["record_id"]) if copies else records
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
@@ -79,7 +79,9 @@ def read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | Non
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # a folder without files yet
+            raise
         return None
 
 
@@ -113,22 +115,21 @@ def merge_by_key(spark: SparkSession, table: str, incoming: DataFrame, keys: Seq
     insert_overwrite_partitions(merged.select(*stored.columns), table)
 
 
-@contextmanager
-def dynamic_partition_overwrite(spark: SparkSession):
-    """Within the block, an overwriting insert replaces only the partitions it writes."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before or "static")
-
-
 def insert_overwrite_partitions(df: DataFrame, table: str) -> None:
-    """Replace the partitions of catalog table ``table`` that ``df`` holds rows for."""
-    with dynamic_partition_overwrite(df.sparkSession):
-        df.write.insertInto(table, overwrite=True)
+    """Replace the partitions of catalog table ``table`` that ``df`` holds rows for.
+
+    The rows are staged and written in a session of their own, whose overwrite
+    mode nobody else sees, so writers in one application do not disturb each
+    other.  Rows of a partition go to few tasks, which keeps its files large.
+    """
+    own = df.sparkSession.newSession()
+    own.conf.set("spark.sql.session.timeZone", "UTC")
+    own.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    rows, path = stage(df, "partitions", own)
+    parts = [c.name for c in own.catalog.listColumns(table) if c.isPartition]
+    rows.hint("rebalance", *parts).write.insertInto(table, overwrite=True)
+    remove_own(own, path)
+    df.sparkSession.catalog.refreshTable(table)
 
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:

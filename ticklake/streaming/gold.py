@@ -38,7 +38,7 @@ from ticklake import schemas
 from ticklake.functions import candle, timefn
 from ticklake.operators import lateness
 from ticklake.session import materialize, remove_own, stage
-from ticklake.sources import landing
+from ticklake.sources import landing, tables
 from ticklake.streaming import common
 
 LATE_COLUMNS = ["record_id", "id", "event_time", "kafka_ts", "window_end", "watermark",
@@ -168,20 +168,36 @@ def lateness_rows(late: DataFrame) -> DataFrame:
 def start_gold_stream(spark: SparkSession, records: DataFrame, paths: GoldStreamPaths,
                       delay: str = "10 seconds", width: str = "1 minute",
                       trigger: str | None = common.DEFAULT_TRIGGER,
-                      dedup_delay: str | None = "10 minutes") -> StreamingQuery:
-    """Start the candle stream over a stream of landed records."""
+                      copies: bool = True, target: str | None = None) -> StreamingQuery:
+    """Start the candle stream over a stream of landed records.
+
+    ``target`` names the catalog entry under which SQL users read the candles.
+    """
     delay_us = timefn.parse_duration(delay)
     width_us = timefn.parse_duration(width)
-    unique = common.unique_record_stream(records, dedup_delay)
+    unique = common.unique_record_stream(records, copies)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         # After staging the batch, work continues in the job's own session (with AQE).
         process_batch(spark, batch, batch_id, paths, delay_us, width_us)
+        if target and not spark.catalog.tableExists(target) and common.read_or_none(spark, paths.candles) is not None:
+            publish_candles(spark, paths, target)
 
     writer = unique.writeStream.foreachBatch(each).option("checkpointLocation", paths.stream)
     return common.start_without_idle_batches(spark, common.with_trigger(writer, trigger))
 
 
+def publish_candles(spark: SparkSession, paths: GoldStreamPaths, name: str) -> None:
+    """Make the candles written so far and later ones readable as ``namespace.table``.
+
+    The entry is a view of the candle folder.  A batch that runs again replaces
+    its own files there, so no candle shows twice.
+    """
+    tables.create_namespaces(spark, names=(name.split(".")[-2],))
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {', '.join(schemas.GOLD_COLUMNS)} "
+              f"FROM parquet.`{paths.candles}`")
+
+
 def read_candles(spark: SparkSession, paths: GoldStreamPaths) -> DataFrame:
     """Candles written so far, in the Gold column order."""
     df = common.read_or_none(spark, paths.candles)

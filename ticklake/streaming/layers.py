@@ -53,14 +53,14 @@ def bronze_stream_rows(records: DataFrame) -> DataFrame:
 
 def start_bronze_stream(spark: SparkSession, records: DataFrame, target: str, checkpoint: str,
                         trigger: str | None = common.DEFAULT_TRIGGER, root: str | None = None,
-                        dedup_delay: str | None = "10 minutes") -> StreamingQuery:
+                        copies: bool = True) -> StreamingQuery:
     """Append every decoded record of ``records`` to the Bronze table ``target``.
 
     ``target`` should have this stream as its only writer (the file sink's
     commit log decides what readers see).
     """
     tables.create_table(spark, target, schemas.BRONZE, root, properties={"layer": "bronze"})
-    rows = bronze_stream_rows(common.unique_record_stream(records, dedup_delay))
+    rows = bronze_stream_rows(common.unique_record_stream(records, copies))
     writer = (rows.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint))
     return common.with_trigger(writer, trigger).toTable(target)
