@@ -74,9 +74,10 @@ def line_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     both = pairs.join(texts.select(F.col("line_hash").alias("a"), F.col("plain").alias("pa")), "a").join(
         texts.select(F.col("line_hash").alias("b"), F.col("plain").alias("pb")), "b")
     longest = F.greatest(F.length("pa"), F.length("pb"))
-    limit = F.floor((1 - F.lit(SIMILARITY)) * longest).cast("int")
-    alike = both.where(F.abs(F.length("pa") - F.length("pb")) <= limit).where(
-        F.levenshtein("pa", "pb") <= limit)
+    both = both.withColumn("most", F.floor((1 - F.lit(SIMILARITY)) * longest).cast("int"))
+    # The distance is searched only up to a bound: first a narrow one that most copies meet, then the whole allowance.
+    alike = both.where("abs(length(pa) - length(pb)) <= most AND (levenshtein(pa, pb, most div 10) >= 0 "
+                       "OR levenshtein(pa, pb, most) >= 0)")
     roots = connected_components(alike.select("a", "b")).withColumnRenamed("node", "line_hash")
     lines = materialize(keyed.select("doc_id", "line_no", "line_hash").join(roots, "line_hash", "left").select(
         "doc_id", "line_no", F.coalesce("root", "line_hash").alias("group_id")), "line-groups")
