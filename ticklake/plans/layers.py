@@ -162,12 +162,11 @@ def replace_minutes(spark: SparkSession, table: str, fresh: DataFrame) -> None:
     """
     from ticklake.streaming import common
     fresh = with_window_date(fresh)
-    touched = fresh.select("window_date").distinct()
-    stored = spark.table(table).join(touched, "window_date", "left_semi")
+    stored = common.touched_partitions(spark.table(table), fresh, "window_date")
     keys = fresh.select("ticker", "window_start")
     on = stored["ticker"].eqNullSafe(keys["ticker"]) & (stored["window_start"] == keys["window_start"])
     kept = stored.join(keys, on, "left_anti")
-    merged = materialize(kept.unionByName(fresh), "gold-replace")
+    merged = kept.unionByName(fresh)
     common.insert_overwrite_partitions(merged.select(*spark.table(table).columns), table)
 
 

@@ -2,9 +2,9 @@
 
 Tables live in Spark's session catalog as Parquet tables with explicit
 locations under a lakehouse root, so any job (batch or streaming) and any
-SQL user addresses them as ``namespace.table``.  A connector catalog such as
-Iceberg can replace this by setting ``spark.sql.catalog.<name>`` and passing
-fully qualified names; the job code does not change.
+SQL user addresses them as ``namespace.table``.  To use a connector catalog such
+as Iceberg, set ``spark.sql.catalog.<name>`` and pass ``name.namespace.table``:
+that catalog then chooses the table format and location.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from ticklake import schemas
 from ticklake.session import checkpoint_root
 
+SESSION_CATALOG = "spark_catalog"
 LAYER_NAMESPACES = ("bronze", "silver", "gold")
 
 
@@ -32,22 +33,27 @@ def create_namespaces(spark: SparkSession, root: str | None = None,
     """Create the layer namespaces if missing (idempotent)."""
     base = lakehouse_root(spark, root)
     for name in names:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{base}/{name}.db'")
+        catalog, _, space = name.rpartition(".")
+        place = f" LOCATION '{base}/{space}.db'" if catalog in ("", SESSION_CATALOG) else ""
+        quoted = ".".join(f"`{part}`" for part in name.split("."))
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted}{place}")
 
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType,
                  root: str | None = None, partition_by: list[str] | None = None,
                  properties: dict[str, str] | None = None) -> str:
-    """Create ``namespace.table`` with a fixed schema if missing; returns its name."""
-    namespace, table = name.split(".")
+    """Create ``[catalog.]namespace.table`` with a fixed schema if missing; returns its name."""
+    namespace, table = name.rsplit(".", 1)
     create_namespaces(spark, root, (namespace,))
-    location = f"{lakehouse_root(spark, root)}/{namespace}.db/{table}"
+    catalog, _, space = namespace.rpartition(".")
+    form, place = "", ""
+    if catalog in ("", SESSION_CATALOG):
+        form, place = " USING parquet", f" LOCATION '{lakehouse_root(spark, root)}/{space}.db/{table}'"
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     props = ""
     if properties:
         props = " TBLPROPERTIES (" + ", ".join(f"'{k}'='{v}'" for k, v in properties.items()) + ")"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schemas.ddl(schema)}) USING parquet"
-              f"{parts} LOCATION '{location}'{props}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schemas.ddl(schema)}){form}{parts}{place}{props}")
     return name
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ticklake.operators import dedup
-from ticklake.session import materialize, path_exists, remove_own, stage
+from ticklake.session import path_exists, remove_own, stage
 
 DEFAULT_TRIGGER = "60 seconds"
 # Held while a stream starts under a changed session setting.
@@ -94,6 +94,17 @@ def latest_batch_before(spark: SparkSession, path: str, batch_id: int) -> int |
     return None if row["b"] is None else int(row["b"])
 
 
+def touched_partitions(stored: DataFrame, incoming: DataFrame, partition_col: str) -> DataFrame:
+    """Rows of ``stored`` in the partitions that ``incoming`` has rows for.
+
+    The filter names the partitions, so a scan neither lists nor reads any
+    other.  The driver holds one value per partition about to be rewritten.
+    """
+    values = [r[0] for r in incoming.select(partition_col).distinct().collect()]
+    named = F.col(partition_col).isin([v for v in values if v is not None])
+    return stored.where(named | F.col(partition_col).isNull() if None in values else named)
+
+
 def merge_by_key(spark: SparkSession, table: str, incoming: DataFrame, keys: Sequence[str],
                  order_by: Sequence[Column], partition_col: str, incoming_wins: bool = False) -> None:
     """Upsert ``incoming`` into a table partitioned by ``partition_col``.
@@ -104,21 +115,18 @@ def merge_by_key(spark: SparkSession, table: str, incoming: DataFrame, keys: Seq
     ``incoming_wins``), so repeating a merge changes nothing.
     """
     incoming = incoming.withColumn("_src", F.lit(1))
-    touched = incoming.select(partition_col).distinct()
-    stored = spark.table(table)
-    stored = stored.join(touched, stored[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
+    stored = touched_partitions(spark.table(table), incoming, partition_col)
     both = stored.withColumn("_src", F.lit(0)).unionByName(incoming.select(*stored.columns, "_src"))
     source_order = F.col("_src").desc() if incoming_wins else F.col("_src").asc()
     merged = dedup.keep_latest(both, list(keys), [*order_by, source_order]).drop("_src")
-    # Materialise before overwriting: the result is computed from the same table.
-    merged = materialize(merged, "merge", spark)
     insert_overwrite_partitions(merged.select(*stored.columns), table)
 
 
 def insert_overwrite_partitions(df: DataFrame, table: str) -> None:
     """Replace the partitions of catalog table ``table`` that ``df`` holds rows for.
 
-    The rows are staged and written in a session of their own, whose overwrite
+    The rows, which may be computed from the table itself, are staged first and
+    then written in a session of their own, whose overwrite
     mode nobody else sees, so writers in one application do not disturb each
     other.  Rows of a partition go to few tasks, which keeps its files large.
     """

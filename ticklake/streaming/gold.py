@@ -193,7 +193,7 @@ def publish_candles(spark: SparkSession, paths: GoldStreamPaths, name: str) -> N
     The entry is a view of the candle folder.  A batch that runs again replaces
     its own files there, so no candle shows twice.
     """
-    tables.create_namespaces(spark, names=(name.split(".")[-2],))
+    tables.create_namespaces(spark, names=(name.rpartition(".")[0],))
     spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {', '.join(schemas.GOLD_COLUMNS)} "
               f"FROM parquet.`{paths.candles}`")
 

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticklake import schemas
 from ticklake.functions import candle, decode
 from ticklake.plans import layers
-from ticklake.session import materialize
+from ticklake.session import remove_own, stage
 from ticklake.sources import landing, tables
 from ticklake.streaming import common
 
@@ -98,7 +98,9 @@ def start_silver_stream(spark: SparkSession, bronze_stream: DataFrame, target: s
     create_merged_silver(spark, target, root)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_into_silver(spark, materialize(batch, "silver-batch", spark), target)
+        rows, path = stage(batch, "silver-batch", spark)
+        merge_into_silver(spark, rows, target)
+        remove_own(spark, path)
 
     writer = bronze_stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return common.with_trigger(writer, trigger).start()
