@@ -11,6 +11,8 @@ from ticklake.session import materialize
 
 DISTANCE = 3
 SIMILARITY = 0.8
+# Members of a block that all others are compared with before the rest.
+HEADS = 3
 _PAIR = (1 << 32) + 1
 
 
@@ -44,6 +46,54 @@ def line_fingerprints(keyed: DataFrame) -> DataFrame:
     return votes.select("line_hash", fp.alias("fp"))
 
 
+def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of ``pairs(a, b)`` of line hashes whose lines have an edit similarity of at least ``SIMILARITY``."""
+    pairs = materialize(pairs, "line-pairs")
+    ends = pairs.select(F.col("a").alias("line_hash")).union(pairs.select("b")).distinct()
+    texts = materialize(texts.join(ends, "line_hash", "left_semi").select("line_hash", "plain").distinct(), "line-texts")
+    both = pairs.join(texts.select(F.col("line_hash").alias("a"), F.col("plain").alias("pa")), "a").join(
+        texts.select(F.col("line_hash").alias("b"), F.col("plain").alias("pb")), "b")
+    longest = F.greatest(F.length("pa"), F.length("pb"))
+    both = both.withColumn("most", F.floor((1 - F.lit(SIMILARITY)) * longest).cast("int"))
+    # The distance is searched only up to a bound: first a narrow one that most copies meet, then the whole allowance.
+    near = both.where("abs(length(pa) - length(pb)) <= most AND (levenshtein(pa, pb, most div 10) >= 0 "
+                      "OR levenshtein(pa, pb, most) >= 0)")
+    return materialize(near.select("a", "b"), "line-links")
+
+
+def line_links(marks: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` that connect lines as all pairs of similar lines would.
+
+    ``marks`` holds (line_hash, fp) once per line, ``texts`` its (line_hash,
+    plain) any number of times.  Lines that share a block are first compared
+    with ``HEADS`` of its members, which connects a crowd of near copies by a
+    few links each.  Then only pairs that are not connected yet are compared,
+    so no link between groups is lost.
+    """
+    keys = marks.select("line_hash", "fp", F.explode(block_keys(F.col("fp"), DISTANCE)).alias("key"))
+    busy = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    near = materialize(keys.join(busy, "key", "left_semi"), "line-blocks")
+    heads = near.groupBy("key").agg(F.array(*[
+        F.min(F.struct(F.xxhash64("line_hash", F.lit(k)).alias("h"), F.col("line_hash").alias("a"), F.col("fp").alias("fa")))
+        for k in range(HEADS)]).alias("heads"))
+    close = F.bit_count(F.col("fa").bitwiseXOR(F.col("fb"))) <= DISTANCE
+    tried = near.join(heads, "key").select(
+        F.col("line_hash").alias("b"), F.col("fp").alias("fb"), F.explode("heads").alias("head"))
+    tried = tried.select("b", "fb", "head.a", "head.fa").where(close).where("a <> b").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    tried = materialize(tried.distinct(), "line-heads")
+    links = alike(tried, texts)
+
+    roots = connected_components(links).withColumnRenamed("node", "line_hash")
+    grouped = near.join(roots, "line_hash", "left").withColumn("root", F.coalesce("root", "line_hash"))
+    apart = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    rest = materialize(grouped.join(apart.select("key"), "key", "left_semi"), "line-blocks")
+    left = rest.select("key", F.col("line_hash").alias("a"), F.col("fp").alias("fa"), F.col("root").alias("ra"))
+    right = rest.select("key", F.col("line_hash").alias("b"), F.col("fp").alias("fb"), F.col("root").alias("rb"))
+    pairs = left.join(right, "key").where("a < b AND ra <> rb").where(close).select("a", "b").distinct()
+    return links.union(alike(pairs.join(tried, ["a", "b"], "left_anti"), texts))
+
+
 def line_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 3) -> DataFrame:
     """Every line of at least ``least`` words with the group it belongs to.
 
@@ -58,27 +108,9 @@ def line_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     plain = normalised(F.col("line"))
     rows = lines_of(docs, id_col, text_col).select("doc_id", "line_no", plain.alias("plain"))
     rows = rows.where(F.size(F.split("plain", " ")) >= least)
-    keyed = rows.select("doc_id", "line_no", F.xxhash64("plain").alias("line_hash"), "plain")
+    keyed = materialize(rows.select("doc_id", "line_no", F.xxhash64("plain").alias("line_hash"), "plain"), "lines")
     marks = materialize(line_fingerprints(keyed), "line-fingerprints")
-    keys = marks.select("line_hash", "fp", F.explode(block_keys(F.col("fp"), DISTANCE)).alias("key"))
-    busy = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    near = materialize(keys.join(busy, "key", "left_semi"), "line-blocks")
-    left = near.select("key", F.col("line_hash").alias("a"), F.col("fp").alias("fa"))
-    right = near.select("key", F.col("line_hash").alias("b"), F.col("fp").alias("fb"))
-    close = left.join(right, "key").where("a < b").where(F.bit_count(F.col("fa").bitwiseXOR(F.col("fb"))) <= DISTANCE)
-    pairs = materialize(close.select("a", "b").distinct(), "line-pairs")
-    ends = pairs.select(F.col("a").alias("line_hash")).union(pairs.select("b")).distinct()
-    texts = keyed.select("line_hash", "plain").join(ends, "line_hash", "left_semi").groupBy("line_hash").agg(
-        F.min("plain").alias("plain"))
-    texts = materialize(texts, "line-texts")
-    both = pairs.join(texts.select(F.col("line_hash").alias("a"), F.col("plain").alias("pa")), "a").join(
-        texts.select(F.col("line_hash").alias("b"), F.col("plain").alias("pb")), "b")
-    longest = F.greatest(F.length("pa"), F.length("pb"))
-    both = both.withColumn("most", F.floor((1 - F.lit(SIMILARITY)) * longest).cast("int"))
-    # The distance is searched only up to a bound: first a narrow one that most copies meet, then the whole allowance.
-    alike = both.where("abs(length(pa) - length(pb)) <= most AND (levenshtein(pa, pb, most div 10) >= 0 "
-                       "OR levenshtein(pa, pb, most) >= 0)")
-    roots = connected_components(alike.select("a", "b")).withColumnRenamed("node", "line_hash")
+    roots = connected_components(line_links(marks, keyed)).withColumnRenamed("node", "line_hash")
     lines = materialize(keyed.select("doc_id", "line_no", "line_hash").join(roots, "line_hash", "left").select(
         "doc_id", "line_no", F.coalesce("root", "line_hash").alias("group_id")), "line-groups")
     firsts = lines.groupBy("group_id").agg(F.min(F.struct("doc_id", "line_no")).alias("one"))
