@@ -24,12 +24,12 @@ def text_features(text: Column) -> dict[str, Column]:
     """Measures of a text's form that a linear classifier can weigh; all are 0 to about 1."""
     text = F.coalesce(text, F.lit(""))
     length, words, lines = F.greatest(F.length(text), F.lit(1)), F.split(text, " "), F.split(text, "\n")
-    share = lambda chars: 1 - F.length(F.translate(text, chars, "")) / length
+    share = lambda chars: F.regexp_count(text, F.lit(chars)) / length
     return {
         "long": F.log1p(F.length(text)) / 16,
         "letters": F.least(F.size(words) / length * 5, F.lit(2.0)),
-        "marks": share("!|$%&*#=<>{}[]@_"),
-        "capitals": share("ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+        "marks": share(r"[!|$%&*#=<>{}\[\]@_]"),
+        "capitals": share("[A-Z]"),
         "varied": F.size(F.array_distinct(words)) / F.size(words),
         "lines": F.size(F.array_distinct(lines)) / F.size(lines),
     }
