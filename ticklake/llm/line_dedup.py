@@ -23,8 +23,10 @@ def normalised(line: Column) -> Column:
 
 
 def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, line_no, line) of every line, numbered from 0."""
-    lines = F.posexplode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")).alias("line_no", "line")
+    """(doc_id, line_no, plain) of every line, :func:`normalised` and numbered from 0."""
+    # Normalised inside the array and exploded as outer, so that no filter repeats the work.
+    lines = F.transform(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n"), normalised)
+    lines = F.posexplode_outer(lines).alias("line_no", "plain")
     return docs.select(F.col(id_col).alias("doc_id"), lines)
 
 
@@ -34,7 +36,7 @@ def line_fingerprints(keyed: DataFrame) -> DataFrame:
     Each sum counts two bits at once, one in either half of a BIGINT, so 32
     sums hold the votes for 64 bits.
     """
-    words = keyed.select("line_hash", F.explode(F.split("plain", " ")).alias("word")).select(
+    words = keyed.select("line_hash", F.explode_outer(F.split("plain", " ")).alias("word")).select(
         "line_hash", F.xxhash64("word").alias("h"))
     votes = words.groupBy("line_hash").agg(F.count(F.lit(1)).alias("n"), *[
         F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(_PAIR))).alias(f"v{k}") for k in range(32)])
@@ -105,9 +107,7 @@ def line_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     have no such line.  Of repeated rows, and of a NULL id, one occurrence
     is first per (id, line number).
     """
-    plain = normalised(F.col("line"))
-    rows = lines_of(docs, id_col, text_col).select("doc_id", "line_no", plain.alias("plain"))
-    rows = rows.where(F.size(F.split("plain", " ")) >= least)
+    rows = lines_of(docs, id_col, text_col).where(F.size(F.split("plain", " ")) >= least)
     keyed = materialize(rows.select("doc_id", "line_no", F.xxhash64("plain").alias("line_hash"), "plain"), "lines")
     marks = materialize(line_fingerprints(keyed), "line-fingerprints")
     roots = connected_components(line_links(marks, keyed)).withColumnRenamed("node", "line_hash")
