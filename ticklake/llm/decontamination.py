@@ -22,11 +22,12 @@ NUMBER, UNIT, NAME = map(chr, (0xE000, 0xE001, 0xE002))
 TYPED = f"^[{NUMBER}-{NAME}]"
 UNITS = ("mm cm m km mg g kg t ml l s min h ms percent dollars euros pounds cents metres meters kilometres kilometers "
          "miles feet inches litres liters grams kilograms seconds minutes hours days weeks months years degrees").split()
-_DIGITS = r"(?<![\p{L}\p{N}])\p{N}+(?:[.,:/]\p{N}+)*"
+# These patterns look back only once their first character has matched, which few places in a text do.
+_DIGITS = r"\p{N}(?<![\p{L}\p{N}]\p{N})\p{N}*(?:[.,:/]\p{N}+)*"
 NUMBERS = _DIGITS + r"(?![\p{L}\p{N}])"
 MEASURES = rf"({_DIGITS})\s*((?i:{'|'.join(sorted(UNITS, key=len, reverse=True))})(?![\p{{L}}\p{{N}}])|[%€$£°])"
 # A capitalised word after a lower-case word or a comma, so not one that merely begins a sentence.
-NAMES = r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+"
+NAMES = r"\p{Lu}(?<=[\p{Ll},;] \p{Lu})\p{Ll}+"
 BETWEEN = rf"(?:[^\p{{L}}\p{{N}}{NUMBER}-{NAME}.,:/]|[.,:/](?!\p{{N}}))+"
 
 
@@ -49,14 +50,16 @@ def windows(df: DataFrame, size: Column, *keys: str) -> DataFrame:
     every = F.transform(F.sequence(F.lit(0), F.size("template") - size), lambda i: F.struct(
         i.alias("at"), size.alias("size"), F.xxhash64(F.slice("template", i + 1, size)).alias("hash"),
         F.slice("words", i + 1, size).alias("words")))
-    return df.select(*keys, F.explode(F.when(F.size("template") >= size, every)).alias("w")).select(*keys, "w.*")
+    # An outer explode: for a plain one Spark adds a filter that works out the whole array a second time.
+    rows = df.select(*keys, F.explode_outer(F.when(F.size("template") >= size, every)).alias("w"))
+    return rows.where("w IS NOT NULL").select(*keys, "w.*")
 
 
 def blocks(size: int) -> Column:
     """Hashes of column ``template`` cut into whole blocks of ``size`` words."""
-    each = F.transform(F.sequence(F.lit(0), F.floor(F.size("template") / size).cast("int") - 1), lambda i: F.struct(
-        F.lit(size).alias("size"), F.xxhash64(F.slice("template", i * size + 1, size)).alias("hash")))
-    return F.when(F.size("template") >= size, each).otherwise(F.array().cast("array<struct<size:int,hash:bigint>>"))
+    each = F.transform(F.sequence(F.lit(0), F.floor(F.size("template") / size).cast("int") - 1),
+                       lambda i: F.xxhash64(F.slice("template", i * size + 1, size)))
+    return F.when(F.size("template") >= size, each).otherwise(F.array().cast("array<bigint>"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -83,8 +86,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("t")).where("doc_id IS NOT NULL AND t <> ''")
     cuts = [blocks(r["size"]) for r in known.select("size").distinct().collect()]  # at most five numbers
     near = rows.select("doc_id", tokens(F.col("t"), False).alias("template")).select(
-        "doc_id", F.explode(F.array_distinct(F.concat(*cuts or [blocks(1)]))).alias("b")).select("doc_id", "b.*")
-    near = materialize(near.join(known, ["size", "hash"], "left_semi").select("doc_id").distinct(), "leak-candidates")
+        "doc_id", F.explode_outer(F.array_distinct(F.concat(*cuts or [blocks(1)]))).alias("hash"))
+    near = materialize(near.join(known, "hash", "left_semi").select("doc_id").distinct(), "leak-candidates")
 
     asked = windows(items, F.least(F.lit(WINDOW), F.size("template")), "item_id")
     total = asked.groupBy("item_id").agg(F.countDistinct("hash").alias("total"))
