@@ -8,11 +8,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm import (decontamination, digests, line_dedup, mixing, packing, secret_scan, sharding, simhash,
-                          token_counts, toxicity)
+from ticklake.llm import (alignment, decontamination, digests, line_dedup, minhash_forest, mixing, packing, secret_scan,
+                          sharding, simhash, token_counts, toxicity)
 from ticklake.session import materialize, scratch_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 TOKEN_LIMIT = 1024
 TOXIC = 0.3
 QUALITY_WEIGHTS = {0: 0.1, 1: 0.9}
@@ -99,6 +100,16 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common their links are in all of them."""
+    return alignment.align_tokenizers(table(spark, folder, "documents"), tokenizer_file(), tokenizer_file(name=PIECES))
+
+
+def similar_shingle_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of texts that share at least 85 hundredths of their three-word shingles."""
+    return minhash_forest.near_duplicates(table(spark, folder, "documents"))
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity.drop_toxic(docs, table(spark, folder, "labels"), threshold=TOXIC)
 
