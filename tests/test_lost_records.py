@@ -35,7 +35,7 @@ def test_records_that_land_an_hour_late_are_kept(spark, tmp_path):
     for _ in range(2):  # the second run finds nothing new
         common.run_to_end(gold.start_gold_stream(spark, records, paths, trigger="available-now", target=shown))
     candles = spark.table(shown)
-    assert candles.columns == schemas.GOLD_COLUMNS
+    assert candles.columns == [*schemas.GOLD_COLUMNS, "window_date"]
     assert candles.groupBy("ticker", "window_start").count().where("count > 1").count() == 0
     open_ = spark.read.parquet(paths.state).where(
         F.col("batch_id") == spark.read.parquet(paths.state).agg(F.max("batch_id")).first()[0])

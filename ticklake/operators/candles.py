@@ -20,7 +20,7 @@ from ticklake.functions import candle, timefn
 MINUTE_US = timefn.MICROS_PER_MINUTE
 
 
-def _arrival(ts: str, rid: str) -> Column:
+def arrival_order(ts: str, rid: str) -> Column:
     """One number that orders by ``ts``, then by ``rid`` (below 2**53); without ``ts`` a record comes first.
 
     A struct of both would make Spark sort every tick; a number is aggregated by hash.
@@ -32,34 +32,36 @@ def _arrival(ts: str, rid: str) -> Column:
 def tumbling_candles(ticks: DataFrame, ticker: str = "id", ts: str = "event_time",
                      order: Column | None = None, close_order: Column | None = None,
                      width: str | int = "1 minute", price: str = "price",
-                     volume: str = "volume") -> DataFrame:
+                     volume: str = "volume", any_of: Sequence[str] = ()) -> DataFrame:
     """OHLCV candles per ticker and aligned window over ticks with an event time.
 
     ``order`` decides open and close (default: arrival, ``(kafka_ts, record_id)``).
     Ticks with NULL ``ts`` fall in no window.  The ticker is kept exactly as
-    given; NULL is its own ticker.
+    given; NULL is its own ticker.  Each boolean column named in ``any_of``
+    becomes one of the candle: whether any of its ticks has it true.
     """
     width_us = timefn.parse_duration(width)
-    order = order if order is not None else _arrival("kafka_ts", "record_id")
+    order = order if order is not None else arrival_order("kafka_ts", "record_id")
     start_us = timefn.floor_micros(F.col(ts), width_us)
     rows = ticks.where(F.col(ts).isNotNull()).select(
         F.col(ticker).alias("ticker"), start_us.alias("_start"),
         F.col(price).alias("_price"), F.col(volume).alias("_volume"),
         order.alias("_order"),
-        (close_order if close_order is not None else order).alias("_close_order"))
+        (close_order if close_order is not None else order).alias("_close_order"), *any_of)
     agg = rows.groupBy("ticker", "_start").agg(
-        *candle.ohlcv(F.col("_price"), F.col("_volume"), F.col("_order"), F.col("_close_order")))
+        *candle.ohlcv(F.col("_price"), F.col("_volume"), F.col("_order"), F.col("_close_order")),
+        *[F.bool_or(name).alias(name) for name in any_of])
     return agg.select(
         "ticker",
         F.timestamp_micros("_start").cast("timestamp_ntz").alias("window_start"),
         F.timestamp_micros(F.col("_start") + F.lit(width_us)).cast("timestamp_ntz").alias("window_end"),
-        "open", "high", "low", "close", "volume", "tick_count")
+        "open", "high", "low", "close", "volume", "tick_count", *any_of)
 
 
 def event_order_candles(ticks: DataFrame, ticker: str = "id") -> DataFrame:
     """Candles whose open/close follow event time, ties broken by arrival."""
     second = F.pmod(F.unix_seconds("event_time"), F.lit(60)).cast("decimal(2,0)")
-    arrival = _arrival("kafka_ts", "record_id")  # stays below 10**34 either way
+    arrival = arrival_order("kafka_ts", "record_id")  # stays below 10**34 either way
     order = (second * F.lit("1" + "0" * 35).cast("decimal(36,0)") + arrival).cast("decimal(38,0)")
     return tumbling_candles(ticks, ticker=ticker, order=order)
 
@@ -67,7 +69,7 @@ def event_order_candles(ticks: DataFrame, ticker: str = "id") -> DataFrame:
 def multi_width_candles(ticks: DataFrame, widths_minutes: Sequence[int] = (1, 5, 15, 60),
                         ticker: str = "id", order: Column | None = None) -> DataFrame:
     """Candles of several widths in one aggregate: each tick is exploded once per width."""
-    order = order if order is not None else _arrival("kafka_ts", "record_id")
+    order = order if order is not None else arrival_order("kafka_ts", "record_id")
     us = F.unix_micros(F.col("event_time"))
     rows = (ticks.where(F.col("event_time").isNotNull())
             .select(F.col(ticker).alias("ticker"), us.alias("_us"), F.col("price").alias("_price"),
@@ -90,7 +92,7 @@ def sliding_candles(ticks: DataFrame, length_minutes: int = 5, slide_minutes: in
     """Windows of ``length_minutes`` starting every ``slide_minutes``; each tick is in several."""
     if length_minutes % slide_minutes:
         raise ValueError("window length must be a multiple of the slide")
-    order = order if order is not None else _arrival("kafka_ts", "record_id")
+    order = order if order is not None else arrival_order("kafka_ts", "record_id")
     slide_us = slide_minutes * MINUTE_US
     copies = length_minutes // slide_minutes
     base = timefn.floor_micros(F.col("event_time"), slide_us)

@@ -31,6 +31,8 @@ from ticklake.functions import timefn
 
 SECOND_US = timefn.MICROS_PER_SECOND
 MINUTE_US = timefn.MICROS_PER_MINUTE
+# Seconds by which one landing is set off from the next: whole minutes, and more than any broker time.
+LANDING_SECONDS = 60 << 30
 
 
 def _us(col: str | Column) -> Column:
@@ -44,10 +46,15 @@ def max_event_before(ticks: DataFrame, prior_max_us: int | None = None) -> DataF
     ``ticks`` needs ``kafka_ts``, ``record_id`` and ``event_time``.  Ticks with a
     NULL event time neither get a value nor raise the maximum.
     ``prior_max_us`` is the largest event time seen by earlier runs of a stream.
+    With a column ``landing``, all ticks of a smaller number arrived before any
+    of a larger one, whatever their broker time.
     """
+    second = F.floor(_us("kafka_ts") / F.lit(SECOND_US)).cast("bigint")
+    if "landing" in ticks.columns:
+        second = second + F.col("landing") * F.lit(LANDING_SECONDS)
     rows = (ticks.where(F.col("event_time").isNotNull())
             .withColumn("_et_us", _us("event_time"))
-            .withColumn("_sec", F.floor(_us("kafka_ts") / F.lit(SECOND_US)).cast("bigint")))
+            .withColumn("_sec", second))
 
     # Step 3: the running maximum inside each second; this exchange is the only
     # one that carries every tick.  The per-second maxima below are combined

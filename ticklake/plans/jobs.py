@@ -134,6 +134,19 @@ def medallion_chained(spark: SparkSession, folder: str) -> DataFrame:
                                 unique_table_name("gold", "stock_ohlcv_1m_chain"))
 
 
+def medallion_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The chained run once per UTC date of arrival, each on the tables as the day before left them.
+
+    One row per date: what it added to and changed in each layer.
+    """
+    landed = messages(spark, folder)
+    names = [unique_table_name(layer, f"{table}_daily") for layer, table in (
+        ("bronze", "stock_ticks"), ("silver", "stock_ticks_clean"), ("gold", "stock_ohlcv_1m"))]
+    days = [r[0] for r in landed.select(F.to_date("kafka_ts")).distinct().collect()]
+    counts = [layers.run_medallion_for_date(spark, landed, day, *names) for day in sorted(days)]
+    return spark.createDataFrame(counts, layers.RUN_COUNTS)
+
+
 def gold_rebuild_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Full candle history rebuilt from Bronze; replaces the Gold minutes it covers."""
     fresh = materialize(layers.candles_from_bronze(bronze_table(spark, folder)), "gold-rebuild")
@@ -145,13 +158,12 @@ def gold_rebuild_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_late_candle_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored candles merged with candles recomputed from Bronze, one row per key."""
-    fresh = layers.candles_from_bronze(bronze_table(spark, folder))
-    merged = materialize(layers.replace_candles(stored_candles(spark, folder), fresh), "gold-upsert")
+    """Stored candles, one per key, updated in place with the candles recomputed from Bronze."""
     target = unique_table_name("gold", "stock_ohlcv_1m_merged")
-    tables.create_table(spark, target, schemas.GOLD)
-    tables.overwrite(merged, target)
-    return spark.table(target)
+    layers.create_dated_gold(spark, target)
+    common.insert_overwrite_partitions(layers.with_window_date(_clean_candles(spark, folder)), target)
+    layers.replace_minutes(spark, target, materialize(layers.candles_from_bronze(bronze_table(spark, folder)), "gold-upsert"))
+    return spark.table(target).select(*schemas.GOLD_COLUMNS)
 
 
 def gold_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,7 +231,8 @@ def gold_candles_stream(spark: SparkSession, folder: str) -> DataFrame:
     base = _stream_dirs(spark, "gold-stream")
     paths = gold_stream.GoldStreamPaths(f"{base}/checkpoint", f"{base}/candles", f"{base}/late")
     records = landing.read_message_stream(spark, folder)
-    common.run_to_end(gold_stream.start_gold_stream(spark, records, paths, trigger="available-now"))
+    common.run_to_end(gold_stream.start_gold_stream(spark, records, paths, trigger="available-now",
+                                                    target=schemas.GOLD_TABLE))
     return gold_stream.read_candles(spark, paths)
 
 
@@ -228,7 +241,8 @@ def stream_late_side_output(spark: SparkSession, folder: str) -> DataFrame:
     base = _stream_dirs(spark, "gold-stream-late")
     paths = gold_stream.GoldStreamPaths(f"{base}/checkpoint", f"{base}/candles", f"{base}/late")
     records = landing.read_message_stream(spark, folder)
-    common.run_to_end(gold_stream.start_gold_stream(spark, records, paths, trigger="available-now"))
+    common.run_to_end(gold_stream.start_gold_stream(spark, records, paths, trigger="available-now",
+                                                    target=schemas.GOLD_TABLE))
     return gold_stream.read_late(spark, paths)
 
 
@@ -241,7 +255,7 @@ def stream_fanout(spark: SparkSession, folder: str) -> DataFrame:
                                            bronze_target, f"{base}/bronze-checkpoint",
                                            trigger="available-now")
     q2 = gold_stream.start_gold_stream(spark, landing.read_message_stream(spark, folder), paths,
-                                       trigger="available-now")
+                                       trigger="available-now", target=schemas.GOLD_TABLE)
     common.run_to_end(q1)
     common.run_to_end(q2)
     counts = [("bronze", spark.table(bronze_target).count()),
@@ -298,14 +312,16 @@ def silver_dedup_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_gold_from_silver(spark: SparkSession, folder: str) -> DataFrame:
-    """Candles computed continuously from the streaming keep-latest of Bronze."""
+    """Chained streams: Silver keeps the latest tick per second, and candles follow its changes."""
     base = _stream_dirs(spark, "gold-from-silver")
+    silver, gold = unique_table_name("silver", "stock_ticks_latest"), unique_table_name("gold", "stock_ohlcv_1m_chain")
     source = (spark.readStream.schema(schemas.BRONZE)
               .option("pathGlobFilter", f"{STOCK_TICKS}*.parquet").parquet(folder))
-    q = stream_layers.start_gold_from_silver_stream(spark, source, f"{base}/candles",
-                                                    f"{base}/checkpoint", trigger="available-now")
-    common.run_to_end(q)
-    return spark.read.schema(schemas.GOLD).parquet(f"{base}/candles")
+    common.run_to_end(stream_layers.start_latest_silver_stream(
+        spark, source, silver, f"{base}/changes", f"{base}/silver-checkpoint", trigger="available-now"))
+    common.run_to_end(stream_layers.start_changed_candles_stream(
+        spark, f"{base}/changes", silver, gold, f"{base}/gold-checkpoint", trigger="available-now"))
+    return spark.table(gold).select(*schemas.GOLD_COLUMNS)
 
 
 def stream_vwap_running(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,22 +9,28 @@ narrow decoded rows), Silver one (keep-latest per ticker and second), Gold two
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticklake import schemas
+from ticklake.functions import decode
 from ticklake.operators import candles, dedup
-from ticklake.session import materialize
+from ticklake.session import materialize, stage
 from ticklake.sources import landing, tables
+from ticklake.streaming import common
 
 
 # ---------------------------------------------------------------- Bronze
 
-def bronze_rows(decoded: DataFrame, clock: Column) -> DataFrame:
-    """Decoded ticks as Bronze rows, in the table's column order, stamped with ``clock``."""
+def bronze_rows(decoded: DataFrame, clock: Column, lineage: Sequence[str] = ()) -> DataFrame:
+    """Decoded ticks as Bronze rows, in the table's column order, stamped with ``clock``; ``lineage`` follows."""
     return decoded.select(
         "id", "price", "volume", F.col("timestamp").alias("raw_timestamp"), "exchange",
-        "event_time", clock.alias("ingested_at"))
+        "event_time", clock.alias("ingested_at"), *lineage)
 
 
 def run_bronze(spark: SparkSession, messages: DataFrame, target: str = schemas.BRONZE_TABLE,
@@ -84,54 +90,141 @@ def gold_candles(decoded: DataFrame, width: str = "1 minute") -> DataFrame:
 
 def run_gold(spark: SparkSession, messages: DataFrame, target: str = schemas.GOLD_TABLE,
              root: str | None = None) -> DataFrame:
-    """Compute candles from the landed records and append them to Gold; returns them."""
-    tables.create_table(spark, target, schemas.GOLD, root, properties={"layer": "gold"})
+    """Compute candles from the landed records, add those that Gold lacks, and return all of them."""
+    create_dated_gold(spark, target, root)
     result = materialize(gold_candles(landing.decode_ticks(messages)), "gold-run")
-    tables.append(result, target)
+    add_candles(spark, target, result)
     return result
 
 
+def create_dated_gold(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """The Gold table that batch jobs and streams share, partitioned by the UTC date of ``window_start``."""
+    schema = T.StructType([*schemas.GOLD.fields, T.StructField("window_date", T.DateType())])
+    return tables.create_table(spark, name, schema, root, partition_by=["window_date"], properties={"layer": "gold"})
+
+
+def with_window_date(candles: DataFrame) -> DataFrame:
+    """Gold rows plus ``window_date``, the partition column of the Gold table."""
+    return candles.select(*schemas.GOLD_COLUMNS, F.to_date("window_start").alias("window_date"))
+
+
+def add_candles(spark: SparkSession, table: str, candles: DataFrame) -> None:
+    """Append the candles whose ticker and minute Gold does not hold yet.
+
+    Writers may come in any order and repeat their work, also after a crash in
+    the middle of a write: what is stored stays, and only what is missing is
+    added.  ``candles`` should be staged, as they are read more than once; only
+    the keys of the dates they cover are read from the table.  One writer
+    should add to a table at a time.
+    """
+    fresh = with_window_date(candles)
+    keys = common.touched_partitions(spark.table(table), fresh, "window_date").select("ticker", "window_start")
+    held = fresh["ticker"].eqNullSafe(keys["ticker"]) & (fresh["window_start"] == keys["window_start"])
+    tables.append(fresh.join(keys, held, "left_anti").hint("rebalance", "window_date"), table)
+
+
 # ---------------------------------------------------------------- chained
 
+# Silver of the chained run: the clean columns, the key's second, when the kept record arrived, and the
+# UTC date of the key's second.  All rows of a key and of a minute share that date.
+CHAINED_SILVER = T.StructType([
+    *schemas.SILVER.fields, T.StructField("raw_timestamp", T.LongType()), T.StructField("arrived_at", T.TimestampType()),
+    T.StructField("record_id", T.LongType()), T.StructField("key_date", T.DateType())])
+
+
+def create_chained_silver(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """The Silver table of the chained jobs, partitioned by date; fails if ``name`` has another layout."""
+    tables.create_table(spark, name, CHAINED_SILVER, root, partition_by=["key_date"], properties={"layer": "silver"})
+    if spark.table(name).columns != CHAINED_SILVER.names:
+        raise ValueError(f"{name} was not made by a chained job; give that job a Silver table of its own")
+    return name
+
+
+def chained_rows(ticks: DataFrame, clock: Column, second: str = "timestamp", arrived_at: str = "kafka_ts",
+                 record_id: Column | None = None) -> DataFrame:
+    """Ticks in the layout of the chained Silver table."""
+    record_id = F.col("record_id") if record_id is None else record_id
+    return ticks.select(F.col("id").alias("ticker"), "price", "volume", "event_time", "exchange", clock.alias("processed_at"),
+                        F.col(second).alias("raw_timestamp"), F.col(arrived_at).alias("arrived_at"),
+                        record_id.cast("bigint").alias("record_id"),
+                        F.to_date(decode.epoch_to_instant(F.col(second))).alias("key_date"))
+
+
+def merge_latest(spark: SparkSession, ticks: DataFrame, silver: str) -> DataFrame:
+    """Merge staged ``ticks`` into Silver and return all its rows of the dates that this touched.
+
+    Per ticker and second, NULL matching NULL, the latest arrival stays, whether
+    it is stored or new.  ``is_new`` marks keys that ``ticks`` holds and
+    ``was_stored`` those that Silver held before.  Other dates are not read.
+    """
+    keys = ["ticker", "raw_timestamp"]
+    latest = [F.col("arrived_at").desc(), F.col("record_id").desc()]
+    stored = common.touched_partitions(spark.table(silver), ticks, "key_date")
+    both = dedup.keep_latest(ticks, keys, latest).withColumn("_new", F.lit(True)).unionByName(
+        stored.withColumn("_new", F.lit(False)))
+    of_key = Window.partitionBy(*keys)
+    merged = (both.withColumn("_rank", F.row_number().over(of_key.orderBy(*latest, F.col("_new").desc())))
+              .withColumn("is_new", F.bool_or("_new").over(of_key))
+              .withColumn("was_stored", ~F.bool_and("_new").over(of_key)).where("_rank = 1").drop("_rank", "_new"))
+    rows, _ = stage(merged, "silver-merged", common.overwriting_session(spark))
+    common.write_partitions(rows.select(*CHAINED_SILVER.names), silver)
+    spark.catalog.refreshTable(silver)
+    return rows
+
+
+def changed_candles(silver_rows: DataFrame) -> DataFrame:
+    """Candles of the minutes that :func:`merge_latest` changed, with ``was_stored`` if they had ticks before."""
+    order = candles.arrival_order("arrived_at", "record_id")
+    rows = candles.tumbling_candles(silver_rows, ticker="ticker", order=order, any_of=["is_new", "was_stored"])
+    return rows.where("is_new").drop("is_new")
+
+
+def advance_chain(spark: SparkSession, messages: DataFrame, bronze: str, silver: str, gold: str,
+                  root: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Bring the three layers up to date with newly landed records.
+
+    Bronze gains all decoded records.  Silver merges them by ticker and second,
+    on the dates they touch.  Gold replaces the candles of minutes in which a
+    Silver row is new or has another record.  Returns what each layer took: the
+    decoded records, the Silver rows of the touched dates and the candles.
+    """
+    tables.create_table(spark, bronze, schemas.BRONZE, root, properties={"layer": "bronze"})
+    create_chained_silver(spark, silver, root)
+    create_dated_gold(spark, gold, root)
+    clock = tables.clock_literal(spark)
+    decoded = materialize(landing.decode_ticks(messages), "chain-decoded")
+    tables.append(bronze_rows(decoded, clock), bronze)
+    rows = merge_latest(spark, chained_rows(decoded, clock), silver)
+    fresh = materialize(changed_candles(rows), "chain-candles", spark)
+    replace_minutes(spark, gold, fresh)
+    return decoded, rows, fresh
+
+
 def run_medallion(spark: SparkSession, messages: DataFrame, bronze: str = schemas.BRONZE_TABLE,
                   silver: str = schemas.SILVER_TABLE, gold: str = schemas.GOLD_TABLE,
                   root: str | None = None) -> DataFrame:
     """Messages -> Bronze -> Silver -> Gold in order; candles count each (id, second) once.
 
-    Within one Bronze run every row has the same ingestion stamp, so arrival
-    order (``kafka_ts``, ``record_id``) stands for ingestion order when Silver
-    picks the latest row.  The decoded records are checkpointed once and feed
-    all three stages.
+    Run it again with the records landed since: earlier history stays, and the
+    tables end up as if all records had come in one run.  Returns the candles
+    that this run added or changed.
     """
-    for name, schema in ((bronze, schemas.BRONZE), (silver, schemas.SILVER), (gold, schemas.GOLD)):
-        tables.create_table(spark, name, schema, root)
-    clock = tables.clock_literal(spark)
-    decoded = materialize(landing.decode_ticks(messages), "medallion-decoded")
-    tables.append(bronze_rows(decoded, clock), bronze)
+    return advance_chain(spark, messages, bronze, silver, gold, root)[2].select(*schemas.GOLD_COLUMNS)
 
-    latest = materialize(dedup.keep_latest(decoded, ["id", "timestamp"],
-                                           [F.col("kafka_ts").desc(), F.col("record_id").desc()]),
-                         "medallion-silver")
-    fresh = latest.select(F.col("id").alias("ticker"), "price", "volume", "event_time", "exchange",
-                          clock.alias("processed_at"))
-    tables.overwrite(materialize(keep_older(spark.table(silver), fresh).unionByName(fresh), "medallion-merged"), silver)
-    result = materialize(candles.tumbling_candles(latest), "medallion-gold")
-    tables.append(result, gold)
-    return result
 
+RUN_COUNTS = ("run_date date, bronze_added bigint, silver_inserted bigint, silver_updated bigint, "
+              "gold_inserted bigint, gold_updated bigint")
 
-def keep_older(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Stored Silver rows whose ticker and second ``fresh`` does not bring again.
 
-    Ticks without a valid event time have no second to compare; they are
-    replaced only by a row with the same values.
-    """
-    keys = fresh.select("ticker", "event_time", "price", "volume", "exchange").distinct()
-    same = stored["ticker"].eqNullSafe(keys["ticker"]) & stored["event_time"].eqNullSafe(keys["event_time"])
-    equal = F.lit(True)
-    for name in ("price", "volume", "exchange"):
-        equal = equal & stored[name].eqNullSafe(keys[name])
-    return stored.join(keys, same & (stored["event_time"].isNotNull() | equal), "left_anti")
+def run_medallion_for_date(spark: SparkSession, messages: DataFrame, day: dt.date, bronze: str, silver: str,
+                           gold: str) -> tuple:
+    """Take in the records that the broker received on one UTC date, and count what each layer gained."""
+    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    end = start + dt.timedelta(days=1)
+    landed = messages.where((F.col("kafka_ts") >= F.lit(start)) & (F.col("kafka_ts") < F.lit(end)))
+    decoded, rows, fresh = advance_chain(spark, landed, bronze, silver, gold)
+    gains = [F.count_if(F.col("was_stored") == known) for known in (False, True)]
+    return (day, decoded.count(), *rows.where("is_new").agg(*gains).first(), *fresh.agg(*gains).first())
 
 
 # ---------------------------------------------------------------- rebuilds
@@ -141,18 +234,6 @@ def candles_from_bronze(bronze: DataFrame) -> DataFrame:
     return candles.tumbling_candles(bronze, order=F.col("ingested_at"))
 
 
-def create_dated_gold(spark: SparkSession, name: str, root: str | None = None) -> str:
-    """A Gold table partitioned by the UTC date of ``window_start``."""
-    from pyspark.sql import types as T
-    schema = T.StructType([*schemas.GOLD.fields, T.StructField("window_date", T.DateType())])
-    return tables.create_table(spark, name, schema, root, partition_by=["window_date"])
-
-
-def with_window_date(candles: DataFrame) -> DataFrame:
-    """Gold rows plus ``window_date``, the partition column of a date-partitioned Gold table."""
-    return candles.select(*schemas.GOLD_COLUMNS, F.to_date("window_start").alias("window_date"))
-
-
 def replace_minutes(spark: SparkSession, table: str, fresh: DataFrame) -> None:
     """Replace the stored candles of every (ticker, minute) in ``fresh``; keep all others.
 
@@ -160,7 +241,6 @@ def replace_minutes(spark: SparkSession, table: str, fresh: DataFrame) -> None:
     overwrite); inside them, stored rows of other minutes stay as they are,
     duplicates included.
     """
-    from ticklake.streaming import common
     fresh = with_window_date(fresh)
     stored = common.touched_partitions(spark.table(table), fresh, "window_date")
     keys = fresh.select("ticker", "window_start")
@@ -168,13 +248,3 @@ def replace_minutes(spark: SparkSession, table: str, fresh: DataFrame) -> None:
     kept = stored.join(keys, on, "left_anti")
     merged = kept.unionByName(fresh)
     common.insert_overwrite_partitions(merged.select(*spark.table(table).columns), table)
-
-
-def replace_candles(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Merge by (ticker, window_start), NULL matching NULL: a fresh candle replaces the
-    stored ones; any other key keeps its stored row with the largest tick count."""
-    keys = fresh.select("ticker", "window_start").distinct()
-    on = stored["ticker"].eqNullSafe(keys["ticker"]) & (stored["window_start"] == keys["window_start"])
-    untouched = stored.join(keys, on, "left_anti")
-    kept = dedup.keep_largest_count(untouched)
-    return kept.select(*schemas.GOLD_COLUMNS).unionByName(fresh.select(*schemas.GOLD_COLUMNS))

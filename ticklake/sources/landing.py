@@ -21,6 +21,8 @@ from ticklake.functions import decode
 from ticklake.session import pin_utc
 
 TICK_MESSAGES = "tick_messages"
+# A record id is its broker partition followed by its offset in so many bits.
+OFFSET_BITS = 40
 
 # A landed record that yields no tick, with the reason.
 QUARANTINE = T.StructType([
@@ -59,6 +61,18 @@ def read_message_stream(spark: SparkSession, folder: str, name: str = TICK_MESSA
     return reader.parquet(folder)
 
 
+def read_landing_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed topic as a stream over sub-folders ``landing=<number>``, one for each delivery.
+
+    The records carry that number.  Where it is known, it decides what arrived
+    first: a broker partition that lands after an outage comes after all that
+    landed before, although its broker times are older.
+    """
+    pin_utc(spark)
+    schema = T.StructType([*schemas.MESSAGES.fields, T.StructField("landing", T.LongType())])
+    return spark.readStream.schema(schema).parquet(folder)
+
+
 def kafka_options(topic: str, servers: str, protocol: str = "PLAINTEXT",
                   mechanism: str | None = None, jaas_config: str | None = None,
                   starting_offsets: str = "earliest") -> dict[str, str]:
@@ -86,7 +100,7 @@ def kafka_options(topic: str, servers: str, protocol: str = "PLAINTEXT",
 def kafka_records(raw: DataFrame) -> DataFrame:
     """Project the Kafka source's rows onto the landed-record schema."""
     return raw.select(
-        (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("record_id"),
+        (F.col("partition").cast("bigint") * F.lit(1 << OFFSET_BITS) + F.col("offset")).alias("record_id"),
         F.col("topic"),
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),

@@ -94,6 +94,18 @@ def latest_batch_before(spark: SparkSession, path: str, batch_id: int) -> int |
     return None if row["b"] is None else int(row["b"])
 
 
+def keep_last_states(spark: SparkSession, paths: Sequence[str], written: list[int]) -> list[int]:
+    """Delete the states under ``paths`` of all batches in ``written`` but the last two, and return those.
+
+    ``written`` lists batches whose states this process wrote.  A batch may run
+    again until the next one starts, and then needs the state before its own.
+    """
+    for batch_id in written[:-2]:
+        for path in paths:
+            remove_own(spark, f"{path}/batch_id={batch_id}")
+    return written[-2:]
+
+
 def touched_partitions(stored: DataFrame, incoming: DataFrame, partition_col: str) -> DataFrame:
     """Rows of ``stored`` in the partitions that ``incoming`` has rows for.
 
@@ -125,21 +137,35 @@ def merge_by_key(spark: SparkSession, table: str, incoming: DataFrame, keys: Seq
 def insert_overwrite_partitions(df: DataFrame, table: str) -> None:
     """Replace the partitions of catalog table ``table`` that ``df`` holds rows for.
 
-    The rows, which may be computed from the table itself, are staged first and
-    then written in a session of their own, whose overwrite
-    mode nobody else sees, so writers in one application do not disturb each
-    other.  Rows of a partition go to few tasks, which keeps its files large.
+    The rows, which may be computed from the table itself, are staged first.
     """
-    own = df.sparkSession.newSession()
-    own.conf.set("spark.sql.session.timeZone", "UTC")
-    own.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    own = overwriting_session(df.sparkSession)
     rows, path = stage(df, "partitions", own)
-    parts = [c.name for c in own.catalog.listColumns(table) if c.isPartition]
-    rows.hint("rebalance", *parts).write.insertInto(table, overwrite=True)
+    write_partitions(rows, table)
     remove_own(own, path)
     df.sparkSession.catalog.refreshTable(table)
 
 
+def overwriting_session(spark: SparkSession) -> SparkSession:
+    """A session of its own in which an overwrite replaces only the partitions it has rows for.
+
+    Nobody else sees that setting, so writers in one application do not disturb each other.
+    """
+    own = spark.newSession()
+    own.conf.set("spark.sql.session.timeZone", "UTC")
+    own.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    return own
+
+
+def write_partitions(rows: DataFrame, table: str) -> None:
+    """Overwrite partitions with staged ``rows`` that belong to an :func:`overwriting_session`.
+
+    Rows of a partition go to few tasks, which keeps its files large.
+    """
+    parts = [c.name for c in rows.sparkSession.catalog.listColumns(table) if c.isPartition]
+    rows.hint("rebalance", *parts).write.insertInto(table, overwrite=True)
+
+
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     """Wait for an available-now query to finish; re-raise its failure."""
     query.awaitTermination(timeout_s)

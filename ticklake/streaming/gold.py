@@ -37,9 +37,12 @@ from pyspark.sql.streaming import StreamingQuery
 from ticklake import schemas
 from ticklake.functions import candle, timefn
 from ticklake.operators import lateness
+from ticklake.operators.candles import arrival_order
+from ticklake.plans import layers
 from ticklake.session import materialize, remove_own, stage
-from ticklake.sources import landing, tables
+from ticklake.sources import landing
 from ticklake.streaming import common
+from ticklake.streaming.seen import SeenRecords
 
 LATE_COLUMNS = ["record_id", "id", "event_time", "kafka_ts", "window_end", "watermark",
                 "behind_seconds"]
@@ -54,6 +57,7 @@ class GoldStreamPaths:
     checkpoint: str
     candles: str
     late: str
+    tally: str | None = None  # where to count each broker partition's ticks, if at all
 
     @property
     def state(self) -> str:
@@ -63,6 +67,10 @@ class GoldStreamPaths:
     def meta(self) -> str:
         return f"{self.checkpoint.rstrip('/')}/state/meta"
 
+    @property
+    def seen(self) -> str:
+        return f"{self.checkpoint.rstrip('/')}/state/seen"
+
     @property
     def stream(self) -> str:
         return f"{self.checkpoint.rstrip('/')}/stream"
@@ -71,7 +79,7 @@ class GoldStreamPaths:
 def partial_candles(ticks: DataFrame, width_us: int) -> DataFrame:
     """Mergeable partial candles per (ticker, window start in epoch us)."""
     price = F.col("price")
-    key = F.struct("kafka_ts", "record_id")
+    key = arrival_order("kafka_ts", "record_id")
     rows = ticks.select(F.col("id").alias("ticker"),
                         (F.col("_et_us") - F.pmod(F.col("_et_us"), F.lit(width_us))).alias("start_us"),
                         "price", "volume", key.alias("_k"))
@@ -107,15 +115,19 @@ def finished_candles(partials: DataFrame, width_us: int) -> DataFrame:
 
 
 def process_batch(spark: SparkSession, records: DataFrame, batch_id: int, paths: GoldStreamPaths,
-                  delay_us: int, width_us: int) -> None:
+                  delay_us: int, width_us: int, seen: SeenRecords | None = None,
+                  target: str | None = None) -> None:
     """Advance the Gold stream by one micro-batch of landed records.
 
-    The batch's decoded ticks are staged once (the streaming source and its
-    de-duplication run a single time per batch); everything else reads the
-    stage or the small state.  An empty batch changes nothing.
+    The batch's decoded ticks, without those that ``seen`` knows, are staged
+    once; everything else reads the stage or the small state.  An empty batch
+    changes nothing.  The candles go to the stream's own record, which a batch
+    that runs again overwrites, and from there to the table ``target``.
     """
-    ticks = landing.decode_records(records).dropDuplicates(["record_id"])
-    ticks, ticks_path = stage(ticks.where(F.col("event_time").isNotNull()), f"gold-batch-{batch_id}", spark)
+    extra = [c for c in ("landing",) if c in records.columns]
+    ticks = landing.decode_records(records, extra).where(F.col("event_time").isNotNull())
+    ticks = ticks if seen is None else seen.new_records(ticks, batch_id)
+    ticks, ticks_path = stage(ticks, f"gold-batch-{batch_id}", spark)
     staged = [ticks_path]
     try:
         if not ticks.take(1):
@@ -142,10 +154,17 @@ def process_batch(spark: SparkSession, records: DataFrame, batch_id: int, paths:
         closes = F.col("start_us") + F.lit(width_us) <= F.lit(watermark_us)
         emitted = finished_candles(merged.where(closes), width_us).withColumn("batch_id", F.lit(batch_id))
         common.overwrite_partitions(emitted, paths.candles, ["batch_id"])
+        if target:
+            layers.add_candles(spark, target, emitted)
 
         late = lateness_rows(classified.where("is_late")).withColumn("batch_id", F.lit(batch_id))
         common.overwrite_partitions(late, paths.late, ["batch_id"])
 
+        if paths.tally:
+            counts = classified.groupBy(F.shiftright("record_id", landing.OFFSET_BITS).cast("int").alias("kafka_partition")).agg(
+                F.count_if(~F.col("is_late")).alias("counted"), F.count_if("is_late").alias("late"))
+            common.overwrite_partitions(counts.withColumn("batch_id", F.lit(batch_id)), paths.tally, ["batch_id"])
+
         still_open = merged.where(~closes).withColumn("batch_id", F.lit(batch_id))
         common.overwrite_partitions(still_open, paths.state, ["batch_id"])
         meta = spark.createDataFrame([(int(new_max), int(batch_id))], _META_SCHEMA)
@@ -171,33 +190,29 @@ def start_gold_stream(spark: SparkSession, records: DataFrame, paths: GoldStream
                       copies: bool = True, target: str | None = None) -> StreamingQuery:
     """Start the candle stream over a stream of landed records.
 
-    ``target`` names the catalog entry under which SQL users read the candles.
+    ``target`` names the Gold table that gains the candles; batch jobs may
+    write to it too, before and after.  Pass ``copies=False`` for a source that
+    delivers each record once, such as a live broker.
     """
     delay_us = timefn.parse_duration(delay)
     width_us = timefn.parse_duration(width)
-    unique = common.unique_record_stream(records, copies)
+    seen = SeenRecords(spark, paths.seen) if copies else None
+    if target:
+        layers.create_dated_gold(spark, target)
+    written: list[int] = []
 
     def each(batch: DataFrame, batch_id: int) -> None:
         # After staging the batch, work continues in the job's own session (with AQE).
-        process_batch(spark, batch, batch_id, paths, delay_us, width_us)
-        if target and not spark.catalog.tableExists(target) and common.read_or_none(spark, paths.candles) is not None:
-            publish_candles(spark, paths, target)
+        process_batch(spark, batch, batch_id, paths, delay_us, width_us, seen, target)
+        if seen:
+            seen.remember(batch, batch_id)
+        if common.latest_batch_before(spark, paths.meta, batch_id + 1) == batch_id:
+            written[:] = common.keep_last_states(spark, [paths.state, paths.meta], [*written, batch_id])
 
-    writer = unique.writeStream.foreachBatch(each).option("checkpointLocation", paths.stream)
+    writer = records.writeStream.foreachBatch(each).option("checkpointLocation", paths.stream)
     return common.start_without_idle_batches(spark, common.with_trigger(writer, trigger))
 
 
-def publish_candles(spark: SparkSession, paths: GoldStreamPaths, name: str) -> None:
-    """Make the candles written so far and later ones readable as ``namespace.table``.
-
-    The entry is a view of the candle folder.  A batch that runs again replaces
-    its own files there, so no candle shows twice.
-    """
-    tables.create_namespaces(spark, names=(name.rpartition(".")[0],))
-    spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT {', '.join(schemas.GOLD_COLUMNS)} "
-              f"FROM parquet.`{paths.candles}`")
-
-
 def read_candles(spark: SparkSession, paths: GoldStreamPaths) -> DataFrame:
     """Candles written so far, in the Gold column order."""
     df = common.read_or_none(spark, paths.candles)

@@ -1,10 +1,7 @@
 """Streaming Bronze and Silver, and the chained Silver-to-Gold stream.
 
-Bronze is stateless apart from collapsing landing copies: decode, stamp and
-append through the file sink, whose commit log makes each micro-batch visible
-exactly once (a restarted query re-writes an uncommitted batch under the same
-batch id and readers never see the partial attempt).  The stamp is the
-micro-batch's clock, so rows arriving later never carry an earlier stamp.
+Bronze decodes, stamps and appends.  The stamp is the micro-batch's clock, so
+rows arriving later never carry an earlier stamp.
 
 Silver as a stream merges each micro-batch of Bronze rows into the clean table
 by (ticker, second): a stored row is replaced only by a later-ingested one,
@@ -14,16 +11,21 @@ changes nothing, so the merge is exactly-once without extra bookkeeping.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake import schemas
 from ticklake.functions import candle, decode
+from ticklake.operators.candles import arrival_order, tumbling_candles
 from ticklake.plans import layers
 from ticklake.session import remove_own, stage
 from ticklake.sources import landing, tables
 from ticklake.streaming import common
+from ticklake.streaming.seen import SeenRecords
 
 # Silver table kept by the merge jobs: the clean columns plus the key second and the
 # winning row's ingestion time, partitioned by the UTC date of the key second.  The
@@ -45,30 +47,47 @@ def register_tick_stream(records: DataFrame, name: str = "tick_stream") -> DataF
     return ticks
 
 
-def bronze_stream_rows(records: DataFrame) -> DataFrame:
-    """Decoded, stamped Bronze rows of a stream of landed records."""
-    clock = F.date_trunc("millisecond", F.current_timestamp())
-    return layers.bronze_rows(landing.decode_records(records), clock)
-
-
 def start_bronze_stream(spark: SparkSession, records: DataFrame, target: str, checkpoint: str,
                         trigger: str | None = common.DEFAULT_TRIGGER, root: str | None = None,
-                        copies: bool = True) -> StreamingQuery:
-    """Append every decoded record of ``records`` to the Bronze table ``target``.
-
-    ``target`` should have this stream as its only writer (the file sink's
-    commit log decides what readers see).
+                        copies: bool = True, lineage: Sequence[str] = ()) -> StreamingQuery:
+    """Append every decoded record of ``records`` to the Bronze table ``target``, which batch jobs may write to as well.
+
+    All rows of a micro-batch carry one ingestion stamp, which is stored before
+    they are written.  A batch that runs again after a crash takes the same
+    stamp and adds only the rows that the table does not hold under it yet.
+    Pass ``copies=False`` for a source that delivers each record once.
+    ``lineage`` names landed columns that the table stores after its own.
     """
-    tables.create_table(spark, target, schemas.BRONZE, root, properties={"layer": "bronze"})
-    rows = bronze_stream_rows(common.unique_record_stream(records, copies))
-    writer = (rows.writeStream.outputMode("append").format("parquet")
-              .option("checkpointLocation", checkpoint))
-    return common.with_trigger(writer, trigger).toTable(target)
+    schema = T.StructType([*schemas.BRONZE.fields, *[schemas.MESSAGES[name] for name in lineage]])
+    tables.create_table(spark, target, schema, root, properties={"layer": "bronze"})
+    state = f"{checkpoint.rstrip('/')}/state"
+    stamps, seen = f"{state}/stamps", SeenRecords(spark, f"{state}/seen") if copies else None
+    written: list[int] = []
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        ticks = landing.decode_records(batch, [c for c in lineage if c not in landing.DECODED_COLUMNS])
+        ticks, path = stage(seen.new_records(ticks, batch_id) if seen else ticks, "bronze-batch", spark)
+        stamp = common.read_or_none(spark, f"{stamps}/batch_id={batch_id}")
+        if stamp is None:
+            clock = tables.clock_literal(spark)
+            common.overwrite_partitions(spark.range(1).select(clock.alias("at"), F.lit(batch_id).alias("batch_id")),
+                                        stamps, ["batch_id"])
+            tables.append(layers.bronze_rows(ticks, clock, lineage), target)
+        else:
+            clock = F.lit(stamp.first()["at"])
+            held = spark.table(target).where(F.col("ingested_at") == clock)
+            tables.append(layers.bronze_rows(ticks, clock, lineage).exceptAll(held.select(*schema.names)), target)
+        if seen:
+            seen.remember(batch, batch_id)
+        written[:] = common.keep_last_states(spark, [stamps], [*written, batch_id])
+        remove_own(spark, path)
+
+    writer = records.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return common.start_without_idle_batches(spark, common.with_trigger(writer, trigger))
 
 
 def create_merged_silver(spark: SparkSession, name: str, root: str | None = None) -> str:
     """The merge-maintained Silver table, partitioned by the date of the key second."""
-    from pyspark.sql import types as T
     schema = T.StructType([
         T.StructField("ticker", T.StringType()), T.StructField("raw_timestamp", T.LongType()),
         T.StructField("price", T.DoubleType()), T.StructField("volume", T.LongType()),
@@ -106,6 +125,53 @@ def start_silver_stream(spark: SparkSession, bronze_stream: DataFrame, target: s
     return common.with_trigger(writer, trigger).start()
 
 
+def start_latest_silver_stream(spark: SparkSession, bronze_stream: DataFrame, silver: str, changes: str,
+                               checkpoint: str, trigger: str | None = common.DEFAULT_TRIGGER) -> StreamingQuery:
+    """Keep the chained Silver table as Bronze rows arrive, and report the minutes in which it changes.
+
+    Each micro-batch leaves one partition of ``changes``: the ticker and minute
+    of every tick that is new or took the place of another.
+    """
+    layers.create_chained_silver(spark, silver)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        # Of rows ingested at once, the earlier event counts as the earlier arrival.
+        rows = layers.chained_rows(batch, F.current_timestamp(), "raw_timestamp", "ingested_at", F.col("raw_timestamp"))
+        rows, path = stage(rows, "silver-batch", spark)
+        merged = layers.merge_latest(spark, rows, silver)
+        minutes = merged.where("is_new AND event_time IS NOT NULL").select(
+            "ticker", F.date_trunc("minute", "event_time").alias("minute"), "key_date").distinct()
+        common.overwrite_partitions(minutes.withColumn("batch_id", F.lit(batch_id)), changes, ["batch_id"])
+        remove_own(spark, path)
+
+    writer = bronze_stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return common.with_trigger(writer, trigger).start()
+
+
+def start_changed_candles_stream(spark: SparkSession, changes: str, silver: str, gold: str, checkpoint: str,
+                                 trigger: str | None = common.DEFAULT_TRIGGER) -> StreamingQuery:
+    """Follow the changes of a Silver table: recompute the candles of each minute they name.
+
+    A tick that Silver replaced no longer counts, since the candle is built from
+    what Silver holds now.  Doing a minute again gives the same candle.
+    """
+    layers.create_dated_gold(spark, gold)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        minutes, path = stage(batch.select("ticker", "minute", "key_date").distinct(), "changed-minutes", spark)
+        ticks = common.touched_partitions(spark.table(silver), minutes, "key_date")
+        same = ticks["ticker"].eqNullSafe(minutes["ticker"]) & (F.date_trunc("minute", ticks["event_time"]) == minutes["minute"])
+        order = arrival_order("arrived_at", "record_id")
+        fresh, made = stage(tumbling_candles(ticks.join(minutes, same, "left_semi"), "ticker", order=order), "changed-candles")
+        layers.replace_minutes(spark, gold, fresh)
+        for own in (path, made):
+            remove_own(spark, own)
+
+    feed = spark.readStream.schema("ticker string, minute timestamp, key_date date, batch_id int").parquet(changes)
+    writer = feed.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return common.with_trigger(writer, trigger).start()
+
+
 def start_gold_from_silver_stream(spark: SparkSession, bronze_stream: DataFrame, target_path: str,
                                   checkpoint: str, delay: str = "10 seconds",
                                   trigger: str | None = common.DEFAULT_TRIGGER) -> StreamingQuery:
