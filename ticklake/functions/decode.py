@@ -22,6 +22,8 @@ one narrow, code-generated projection with no Python in the hot path.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,9 +61,9 @@ REASON_NOT_OBJECT = "not_object"
 REASON_NOT_JSON = "not_json"
 
 
-def parse_message(value: Column) -> Column:
-    """Struct of the five declared fields as text, plus ``_corrupt_record``."""
-    return F.from_json(value, RAW_SCHEMA, PARSE_OPTIONS)
+def parse_message(value: Column, more: Sequence[str] = ()) -> Column:
+    """Struct of the five declared fields and ``more`` as text, plus ``_corrupt_record``."""
+    return F.from_json(value, ", ".join([*[f"`{name}` string" for name in more], RAW_SCHEMA]), PARSE_OPTIONS)
 
 
 def is_object(parsed: Column, value: Column | None = None) -> Column:
@@ -101,6 +103,17 @@ def to_integer(text: Column) -> Column:
     return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
 
 
+# Fields that newer producers add to a message, in order, with the type each is read as.
+NEWER_FIELDS = {"change": "double", "change_percent": "double", "day_volume": "bigint", "quote_type": "string",
+                "market_hours": "bigint"}
+
+
+def newer_fields(parsed: Column) -> list[Column]:
+    """The fields of ``NEWER_FIELDS``, typed by the rules for price, volume and id."""
+    rules = {"double": to_price, "bigint": to_integer, "string": lambda text: text}
+    return [rules[kind](parsed[name]).alias(name) for name, kind in NEWER_FIELDS.items()]
+
+
 def epoch_to_instant(seconds: Column) -> Column:
     """Epoch seconds to TIMESTAMP, NULL when NULL or outside years 1-9999."""
     in_range = seconds.between(F.lit(MIN_EPOCH_SECOND), F.lit(MAX_EPOCH_SECOND))

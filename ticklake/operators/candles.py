@@ -1,11 +1,9 @@
 """Candle operators: tumbling, multi-width, sliding, roll-ups and gap filling.
 
-Every candle is a single hash aggregate keyed by (ticker, window): partial
-aggregates are combined map-side, so the shuffle carries at most one partial
-row per (ticker, window, map task) whatever the tick rate.  Window starts are
-integer arithmetic on epoch microseconds, so several widths or sliding
-offsets are produced by exploding a tiny literal array before that single
-aggregate: one scan and one shuffle for all widths.
+A candle is a hash aggregate keyed by (ticker, window): partial aggregates are
+combined map-side, so the shuffle carries at most one partial row per (ticker,
+window, map task) whatever the tick rate.  Several widths and sliding windows
+are merged from short candles, of which there are far fewer than ticks.
 """
 
 from __future__ import annotations
@@ -66,49 +64,63 @@ def event_order_candles(ticks: DataFrame, ticker: str = "id") -> DataFrame:
     return tumbling_candles(ticks, ticker=ticker, order=order)
 
 
-def multi_width_candles(ticks: DataFrame, widths_minutes: Sequence[int] = (1, 5, 15, 60),
-                        ticker: str = "id", order: Column | None = None) -> DataFrame:
-    """Candles of several widths in one aggregate: each tick is exploded once per width."""
-    order = order if order is not None else arrival_order("kafka_ts", "record_id")
-    us = F.unix_micros(F.col("event_time"))
-    rows = (ticks.where(F.col("event_time").isNotNull())
-            .select(F.col(ticker).alias("ticker"), us.alias("_us"), F.col("price").alias("_price"),
-                    F.col("volume").alias("_volume"), order.alias("_order"),
-                    F.explode(F.array(*[F.lit(int(w)) for w in widths_minutes])).alias("width_minutes")))
+def partial_candles(ticks: DataFrame, width_us: int = MINUTE_US, ticker: str = "id") -> DataFrame:
+    """Mergeable candles per ticker and ``start_us``, the window's start in epoch microseconds.
+
+    Open and close carry the arrival of their ticks, and the volume how many ticks had one.
+    """
+    price, key = F.col("price"), F.col("_k")
+    rows = ticks.where(F.col("event_time").isNotNull()).select(
+        F.col(ticker).alias("ticker"), timefn.floor_micros(F.col("event_time"), width_us).alias("start_us"),
+        "price", "volume", arrival_order("kafka_ts", "record_id").alias("_k"))
+    priced = F.when(price.isNotNull(), key)
+    return rows.groupBy("ticker", "start_us").agg(
+        F.min(priced).alias("open_key"), candle.first_by(price, key).alias("open"),
+        F.max(priced).alias("close_key"), candle.last_by(price, key).alias("close"),
+        F.max("price").alias("high"), F.min("price").alias("low"),
+        F.try_sum("volume").alias("vol_sum"), F.count("volume").alias("vol_n"),
+        F.count(F.lit(1)).alias("tick_count"))
+
+
+def merge_partials(partials: DataFrame, keys: Sequence[str] = ("ticker", "start_us")) -> DataFrame:
+    """Combine the partial candles of each of ``keys``."""
+    overflowed = (F.col("vol_n") > 0) & F.col("vol_sum").isNull()
+    return partials.groupBy(*keys).agg(
+        F.min("open_key").alias("open_key"), F.min_by("open", "open_key").alias("open"),
+        F.max("close_key").alias("close_key"), F.max_by("close", "close_key").alias("close"),
+        F.max("high").alias("high"), F.min("low").alias("low"),
+        F.when(F.max(overflowed.cast("int")) == 1, F.lit(None).cast("bigint"))
+         .otherwise(F.try_sum("vol_sum")).alias("vol_sum"),
+        F.sum("vol_n").alias("vol_n"), F.sum("tick_count").alias("tick_count"))
+
+
+def finished_candles(partials: DataFrame, width_us: Column, *more: Column) -> DataFrame:
+    """Partial candles as Gold rows, after the columns ``more``."""
+    return partials.select(
+        *more, "ticker", F.timestamp_micros("start_us").cast("timestamp_ntz").alias("window_start"),
+        F.timestamp_micros(F.col("start_us") + width_us).cast("timestamp_ntz").alias("window_end"),
+        "open", "high", "low", "close", F.col("vol_sum").alias("volume"), F.col("tick_count").cast("bigint"))
+
+
+def multi_width_candles(ticks: DataFrame, widths_minutes: Sequence[int] = (1, 5, 15, 60), ticker: str = "id") -> DataFrame:
+    """Candles of several widths, merged from those of one minute: no tick is read or sent more than once."""
+    width = F.explode(F.array(*[F.lit(int(w)) for w in widths_minutes])).alias("width_minutes")
+    minutes = partial_candles(ticks, ticker=ticker).select("*", width)
     width_us = F.col("width_minutes").cast("bigint") * F.lit(MINUTE_US)
-    rows = rows.withColumn("_start", F.col("_us") - F.pmod(F.col("_us"), width_us))
-    agg = rows.groupBy("width_minutes", "ticker", "_start").agg(
-        *candle.ohlcv(F.col("_price"), F.col("_volume"), F.col("_order")))
-    return agg.select(
-        F.col("width_minutes").cast("int"), "ticker",
-        F.timestamp_micros("_start").cast("timestamp_ntz").alias("window_start"),
-        F.timestamp_micros(F.col("_start") + F.col("width_minutes").cast("bigint") * F.lit(MINUTE_US))
-        .cast("timestamp_ntz").alias("window_end"),
-        "open", "high", "low", "close", "volume", "tick_count")
+    minutes = minutes.withColumn("start_us", F.col("start_us") - F.pmod("start_us", width_us))
+    merged = merge_partials(minutes, ["width_minutes", "ticker", "start_us"])
+    return finished_candles(merged, width_us, F.col("width_minutes").cast("int"))
 
 
-def sliding_candles(ticks: DataFrame, length_minutes: int = 5, slide_minutes: int = 1,
-                    ticker: str = "id", order: Column | None = None) -> DataFrame:
-    """Windows of ``length_minutes`` starting every ``slide_minutes``; each tick is in several."""
+def sliding_candles(ticks: DataFrame, length_minutes: int = 5, slide_minutes: int = 1, ticker: str = "id") -> DataFrame:
+    """Windows of ``length_minutes`` starting every ``slide_minutes``, merged from candles as long as the slide."""
     if length_minutes % slide_minutes:
         raise ValueError("window length must be a multiple of the slide")
-    order = order if order is not None else arrival_order("kafka_ts", "record_id")
     slide_us = slide_minutes * MINUTE_US
-    copies = length_minutes // slide_minutes
-    base = timefn.floor_micros(F.col("event_time"), slide_us)
-    rows = (ticks.where(F.col("event_time").isNotNull())
-            .select(F.col(ticker).alias("ticker"), base.alias("_base"), F.col("price").alias("_price"),
-                    F.col("volume").alias("_volume"), order.alias("_order"),
-                    F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("_k")))
-    rows = rows.withColumn("_start", F.col("_base") - F.col("_k").cast("bigint") * F.lit(slide_us))
-    agg = rows.groupBy("ticker", "_start").agg(
-        *candle.ohlcv(F.col("_price"), F.col("_volume"), F.col("_order")))
-    return agg.select(
-        "ticker",
-        F.timestamp_micros("_start").cast("timestamp_ntz").alias("window_start"),
-        F.timestamp_micros(F.col("_start") + F.lit(length_minutes * MINUTE_US))
-        .cast("timestamp_ntz").alias("window_end"),
-        "open", "high", "low", "close", "volume", "tick_count")
+    back = F.explode(F.sequence(F.lit(0), F.lit(length_minutes // slide_minutes - 1))).alias("_back")
+    parts = partial_candles(ticks, slide_us, ticker).select("*", back)
+    parts = parts.withColumn("start_us", F.col("start_us") - F.col("_back").cast("bigint") * F.lit(slide_us))
+    return finished_candles(merge_partials(parts), F.lit(length_minutes * MINUTE_US))
 
 
 def _rollup_aggs() -> list[Column]:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from ticklake import schemas
 from ticklake.operators import candles as candle_ops
-from ticklake.operators import dedup, indicators, models, profile, quality, temporal
+from ticklake.operators import dedup, history, indicators, models, profile, quality, temporal, validation
 from ticklake.plans import layers
 from ticklake.session import checkpoint_root, materialize, pin_utc, scratch_dir
 from ticklake.sources import landing, tables
@@ -192,6 +192,55 @@ def bronze_partitioned_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(target)
 
 
+def bronze_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored Bronze rows, and the landed records with the fields that newer producers add, in one table."""
+    target = unique_table_name("bronze", "stock_ticks_wider")
+    tables.create_table(spark, target, schemas.BRONZE)
+    tables.append(bronze_table(spark, folder), target)
+    layers.run_bronze_with_newer_fields(spark, messages(spark, folder), target)
+    return spark.table(target)
+
+
+def silver_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each tick with the time it was valid, taken in before and after the split instant."""
+    bronze, split = bronze_table(spark, folder), _instant(SPLIT_INSTANT)
+    target = unique_table_name("silver", "stock_ticks_history")
+    history.update_history(spark, bronze.where(F.col("ingested_at") < split), target)
+    history.update_history(spark, bronze.where(F.col("ingested_at") >= split), target)
+    return spark.table(target).select(*history.COLUMNS)
+
+
+VALIDATED_TABLE = "silver.stock_ticks_validated"
+REJECTED_TABLE = "silver.stock_ticks_rejected"
+
+
+def silver_validated(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid ticks, one per clean ticker and second; rejected rows go to a table of their own with a reason.
+
+    Each run replaces both tables.
+    """
+    checked = validation.checked_ticks(bronze_table(spark, folder))
+    for name, rows in ((VALIDATED_TABLE, validation.valid_latest(checked)), (REJECTED_TABLE, validation.rejected(checked))):
+        tables.create_table(spark, name, rows.schema)
+        tables.overwrite(rows, name)
+    return spark.table(VALIDATED_TABLE)
+
+
+def catalog_listing(spark: SparkSession, folder: str, catalog: str = tables.SESSION_CATALOG) -> DataFrame:
+    """Set up and load the three layers under ``catalog``, and list their columns and rows as that catalog has them.
+
+    Loading replaces what the three tables held.
+    """
+    names = [f"{catalog}.{table}" for table in (schemas.BRONZE_TABLE, schemas.SILVER_TABLE, schemas.GOLD_TABLE)]
+    tables.create_namespaces(spark, names=tuple(name.rpartition(".")[0] for name in names))
+    tables.create_table(spark, names[0], schemas.BRONZE)
+    tables.overwrite(bronze_table(spark, folder), names[0])
+    layers.run_silver(spark, bronze_table(spark, folder), names[1])
+    layers.create_dated_gold(spark, names[2])
+    tables.overwrite(layers.with_window_date(stored_candles(spark, folder)), names[2])
+    return tables.describe_tables(spark, names)
+
+
 def layer_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Any ten rows of the candle layer."""
     return tables.preview(stored_candles(spark, folder), 10)

@@ -49,6 +49,17 @@ def run_bronze(spark: SparkSession, messages: DataFrame, target: str = schemas.B
     return spark.table(target).where(F.col("ingested_at") == clock)
 
 
+def run_bronze_with_newer_fields(spark: SparkSession, messages: DataFrame, target: str = schemas.BRONZE_TABLE) -> None:
+    """Bronze ingest that also takes the fields of newer producers, into the table as it stands.
+
+    The first such run adds their columns; rows stored before have NULL there.
+    """
+    tables.create_table(spark, target, schemas.BRONZE, properties={"layer": "bronze"})
+    tables.add_columns(spark, target, decode.NEWER_FIELDS)
+    ticks = landing.decode_ticks(messages, newer=True)
+    tables.append(bronze_rows(ticks, tables.clock_literal(spark), list(decode.NEWER_FIELDS)), target)
+
+
 # ---------------------------------------------------------------- Silver
 
 def latest_per_second(bronze: DataFrame, order_by: list[Column] | None = None) -> DataFrame:

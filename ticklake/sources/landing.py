@@ -143,34 +143,35 @@ def spread_thin_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def decode_records(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def decode_records(messages: DataFrame, extra: list[str] | None = None, newer: bool = False) -> DataFrame:
     """Decoded ticks of the records whose value is a JSON object, one per input row.
 
     Copies are not collapsed here; see :func:`decode_ticks`.  ``extra`` names
-    further landed columns to carry along.
+    further landed columns to carry along, and ``newer`` adds the fields of
+    newer producers at the end.
     """
     messages = spread_thin_input(messages)
-    parsed = decode.parse_message(F.col("value"))
+    parsed = decode.parse_message(F.col("value"), list(decode.NEWER_FIELDS) if newer else ())
     extra_cols = [F.col(c) for c in (extra or [])]
     rows = messages.select(F.col("record_id"), F.col("kafka_ts"), *extra_cols, F.col("value"),
                            parsed.alias("_p"))
     rows = rows.where(decode.is_object(F.col("_p"), F.col("value")))
-    fields = decode.typed_fields(F.col("_p"))
+    fields = decode.typed_fields(F.col("_p")) + (decode.newer_fields(F.col("_p")) if newer else [])
     out = rows.select("record_id", "kafka_ts", *extra_cols, *fields)
     out = out.withColumn("event_time", decode.epoch_to_instant(F.col("timestamp")))
     ordered = DECODED_COLUMNS[:2] + (extra or []) + DECODED_COLUMNS[2:]
-    return out.select(*ordered)
+    return out.select(*ordered, *(decode.NEWER_FIELDS if newer else ()))
 
 
 def decode_ticks(messages: DataFrame, extra: list[str] | None = None,
-                 collapse_copies: bool = True) -> DataFrame:
+                 collapse_copies: bool = True, newer: bool = False) -> DataFrame:
     """One typed tick per landed record whose message is a JSON object.
 
     Decoding happens before the copies are collapsed, so only the narrow typed
     rows are shuffled by ``record_id``.  Pass ``collapse_copies=False`` for a
     source that delivers each record once (a broker read directly).
     """
-    decoded = decode_records(messages, extra)
+    decoded = decode_records(messages, extra, newer)
     return decoded.distinct() if collapse_copies else decoded
 
 

@@ -57,6 +57,28 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType,
     return name
 
 
+def add_columns(spark: SparkSession, name: str, columns: dict[str, str]) -> None:
+    """Add the ``columns`` (name to type) that a table lacks, after its own; stored rows have NULL there."""
+    missing = [f"`{c}` {kind}" for c, kind in columns.items() if c not in spark.table(name).columns]
+    if missing:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(missing)})")
+
+
+def describe_tables(spark: SparkSession, names: list[str]) -> DataFrame:
+    """What the catalog holds under ``catalog.namespace.table`` names: a row per declared column, with the table's rows.
+
+    Columns that only lay out the files, such as a partition's date, are left out.
+    """
+    rows = []
+    for name in names:
+        _, namespace, table = name.split(".")
+        count = spark.table(name).count()
+        declared = [c for c in spark.catalog.listColumns(name) if not c.isPartition]
+        rows += [(namespace, table, i, c.name, c.dataType.lower(), count) for i, c in enumerate(declared, 1)]
+    return spark.createDataFrame(rows, "namespace string, table_name string, position int, column_name string, "
+                                       "data_type string, row_count bigint")
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     """Storage location of a catalog table."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()

@@ -35,9 +35,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklake import schemas
-from ticklake.functions import candle, timefn
+from ticklake.functions import timefn
 from ticklake.operators import lateness
-from ticklake.operators.candles import arrival_order
+from ticklake.operators.candles import finished_candles, merge_partials, partial_candles
 from ticklake.plans import layers
 from ticklake.session import materialize, remove_own, stage
 from ticklake.sources import landing
@@ -76,44 +76,6 @@ class GoldStreamPaths:
         return f"{self.checkpoint.rstrip('/')}/stream"
 
 
-def partial_candles(ticks: DataFrame, width_us: int) -> DataFrame:
-    """Mergeable partial candles per (ticker, window start in epoch us)."""
-    price = F.col("price")
-    key = arrival_order("kafka_ts", "record_id")
-    rows = ticks.select(F.col("id").alias("ticker"),
-                        (F.col("_et_us") - F.pmod(F.col("_et_us"), F.lit(width_us))).alias("start_us"),
-                        "price", "volume", key.alias("_k"))
-    keyed = F.when(price.isNotNull(), F.col("_k"))
-    return rows.groupBy("ticker", "start_us").agg(
-        F.min(keyed).alias("open_key"), candle.first_by(price, F.col("_k")).alias("open"),
-        F.max(keyed).alias("close_key"), candle.last_by(price, F.col("_k")).alias("close"),
-        F.max("price").alias("high"), F.min("price").alias("low"),
-        F.try_sum("volume").alias("vol_sum"), F.count("volume").alias("vol_n"),
-        F.count(F.lit(1)).alias("tick_count"))
-
-
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Combine partial candles of the same window (state plus a new batch)."""
-    overflowed = (F.col("vol_n") > 0) & F.col("vol_sum").isNull()
-    return partials.groupBy("ticker", "start_us").agg(
-        F.min("open_key").alias("open_key"), F.min_by("open", "open_key").alias("open"),
-        F.max("close_key").alias("close_key"), F.max_by("close", "close_key").alias("close"),
-        F.max("high").alias("high"), F.min("low").alias("low"),
-        F.when(F.max(overflowed.cast("int")) == 1, F.lit(None).cast("bigint"))
-         .otherwise(F.try_sum("vol_sum")).alias("vol_sum"),
-        F.sum("vol_n").alias("vol_n"), F.sum("tick_count").alias("tick_count"))
-
-
-def finished_candles(partials: DataFrame, width_us: int) -> DataFrame:
-    """Partial candles as Gold rows."""
-    return partials.select(
-        "ticker",
-        F.timestamp_micros("start_us").cast("timestamp_ntz").alias("window_start"),
-        F.timestamp_micros(F.col("start_us") + F.lit(width_us)).cast("timestamp_ntz").alias("window_end"),
-        "open", "high", "low", "close", F.col("vol_sum").alias("volume"),
-        F.col("tick_count").cast("bigint"))
-
-
 def process_batch(spark: SparkSession, records: DataFrame, batch_id: int, paths: GoldStreamPaths,
                   delay_us: int, width_us: int, seen: SeenRecords | None = None,
                   target: str | None = None) -> None:
@@ -152,7 +114,7 @@ def process_batch(spark: SparkSession, records: DataFrame, batch_id: int, paths:
         staged.append(path)
 
         closes = F.col("start_us") + F.lit(width_us) <= F.lit(watermark_us)
-        emitted = finished_candles(merged.where(closes), width_us).withColumn("batch_id", F.lit(batch_id))
+        emitted = finished_candles(merged.where(closes), F.lit(width_us)).withColumn("batch_id", F.lit(batch_id))
         common.overwrite_partitions(emitted, paths.candles, ["batch_id"])
         if target:
             layers.add_candles(spark, target, emitted)
@@ -250,6 +212,6 @@ def final_candles(decoded: DataFrame, delay: str = "10 seconds", width: str = "1
     final_max = classified.agg(F.max("_et_us").alias("m")).first()["m"]
     merged = partial_candles(classified.where(~F.col("is_late")), width_us)
     if final_max is None:
-        return finished_candles(merged, width_us).limit(0)
+        return finished_candles(merged, F.lit(width_us)).limit(0)
     closed = merged.where(F.col("start_us") + F.lit(width_us) <= F.lit(final_max - delay_us))
-    return finished_candles(closed, width_us)
+    return finished_candles(closed, F.lit(width_us))
