@@ -177,7 +177,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("signature").alias("signature"), F.min("text_key").alias("text_key"), F.min("doc_id").alias("low")), "sets")
     crowds = connected_components(likely_links(sets.select("digest", "signature"), percent))
     crowds = crowds.join(sets, crowds["node"] == sets["digest"]).select("text_key", "digest", F.col("root").alias("crowd"))
-    crowds = materialize(crowds, "crowds")  # of known size, so that Spark need not shuffle all texts where it is small
 
     @F.pandas_udf("binary")
     def shingles(texts: pd.Series) -> pd.Series:
