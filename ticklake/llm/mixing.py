@@ -7,6 +7,8 @@ fitted so that the expected tokens of each domain match the targets.
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ticklake.session import materialize
 
+log = logging.getLogger(__name__)
 FEATURES = ("long", "letters", "marks", "capitals", "varied", "lines")
 
 
@@ -64,18 +67,24 @@ def fit_rates(rows: DataFrame, targets: list[float], floor: float = 0.0, toleran
     ``targets``, both as shares of all tokens, over rates of at least ``floor``
     (0 for plain nonnegative rates), starting from 1.  Each step sums one number
     per domain over all documents; a document's rate then moves along its own
-    domain probabilities.  Steps end when every domain is within ``tolerance``.
+    domain probabilities.  Steps end when every domain is within ``tolerance``;
+    a target that they do not reach is logged.  Rates are folded from the gaps
+    of all steps, so plans stay as small as the first.
     """
     total = rows.agg(F.sum("tokens")).first()[0] or 1.0
-    rate = F.lit(1.0)
+    rate, past = F.lit(1.0), []
     for _ in range(steps):
         sums = rows.select(*[(F.col("tokens") * rate * F.get("domains", F.lit(k))).alias(f"d{k}")
                              for k in range(len(targets))]).agg(*[F.sum(f"d{k}") for k in range(len(targets))]).first()
         gaps = [(s or 0.0) / total - t for s, t in zip(sums, targets, strict=True)]
         if max(map(abs, gaps)) <= tolerance:
             break
-        slope = sum((F.get("domains", F.lit(k)) * gap for k, gap in enumerate(gaps)), F.lit(0.0))
-        rate = F.greatest(F.lit(floor), rate - slope)
+        past.append(gaps)
+        slope = lambda gap: sum((F.get("domains", F.lit(k)) * F.get(gap, F.lit(k)) for k in range(len(targets))), F.lit(0.0))
+        rate = F.aggregate(F.from_json(F.lit(json.dumps(past)), "array<array<double>>"), F.lit(1.0),
+                           lambda r, gap: F.greatest(F.lit(floor), r - slope(gap)))
+    else:
+        log.warning("mixture rates: domains miss their targets by up to %.4f after %d steps", max(map(abs, gaps)), steps)
     return rows.withColumn("rate", rate)
 
 
