@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ticklake.llm.bpe import encoder
 
 COUNTS = "struct<n_tokens:bigint,steps:binary>"
+# Characters of text whose units are held in memory at a time; a longer text is taken alone.
+SLICE = 4 << 20
 
 
 def prefix_steps(text: Column, tokenizer: str) -> Column:
@@ -25,7 +27,9 @@ def prefix_steps(text: Column, tokenizer: str) -> Column:
     def count(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = encoder(tokenizer)
         for batch in texts:
-            steps = bpe.steps([t or "" for t in batch])
+            borders = np.flatnonzero(np.diff(np.cumsum(batch.str.len().fillna(0)) // SLICE)) + 1
+            steps = [s for part in np.split(np.arange(len(batch)), borders)
+                     for s in bpe.steps([t or "" for t in batch.iloc[part]])]
             total = [int(np.frombuffer(s, np.int8).sum(dtype=np.int64)) for s in steps]
             yield pd.DataFrame({"n_tokens": np.array(total, np.int64), "steps": steps})
     return count(text)
