@@ -58,6 +58,18 @@ def test_a_half_written_batch_is_completed(spark):
     candles.unpersist()
 
 
+def test_gold_made_anew_over_its_files_holds_what_it_held(spark):
+    """A catalog that lives as long as a session forgets the table, not its files."""
+    target = layers.create_dated_gold(spark, _name("gold"))
+    candles = jobs.stored_candles(spark, table_folder("odd")).dropDuplicates(["ticker", "window_start"]).persist()
+    layers.add_candles(spark, target, candles)
+    spark.sql(f"DROP TABLE {target}")
+    layers.create_dated_gold(spark, target)
+    layers.add_candles(spark, target, candles)
+    assert spark.table(target).count() == candles.count()
+    candles.unpersist()
+
+
 def test_bronze_batch_that_fails_after_its_write_adds_nothing_twice(spark, tmp_path, monkeypatch):
     source, target, ckpt = str(tmp_path / "landing"), _name("bronze"), str(tmp_path / "c")
     layers.run_bronze(spark, spark.createDataFrame([_record(1, 5, 1)], schemas.MESSAGES), target)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticklake import schemas
-from ticklake.session import checkpoint_root
+from ticklake.session import checkpoint_root, path_exists
 
 SESSION_CATALOG = "spark_catalog"
 LAYER_NAMESPACES = ("bronze", "silver", "gold")
@@ -42,18 +42,26 @@ def create_namespaces(spark: SparkSession, root: str | None = None,
 def create_table(spark: SparkSession, name: str, schema: T.StructType,
                  root: str | None = None, partition_by: list[str] | None = None,
                  properties: dict[str, str] | None = None) -> str:
-    """Create ``[catalog.]namespace.table`` with a fixed schema if missing; returns its name."""
+    """Create ``[catalog.]namespace.table`` with a fixed schema if missing; returns its name.
+
+    Where the files outlived the catalog's entry, as they do a session without a
+    metastore, the new entry finds their partitions.
+    """
     namespace, table = name.rsplit(".", 1)
     create_namespaces(spark, root, (namespace,))
     catalog, _, space = namespace.rpartition(".")
-    form, place = "", ""
+    form, place, known = "", "", True
     if catalog in ("", SESSION_CATALOG):
-        form, place = " USING parquet", f" LOCATION '{lakehouse_root(spark, root)}/{space}.db/{table}'"
+        location = f"{lakehouse_root(spark, root)}/{space}.db/{table}"
+        form, place = " USING parquet", f" LOCATION '{location}'"
+        known = spark.catalog.tableExists(name) or not path_exists(spark, location)
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     props = ""
     if properties:
         props = " TBLPROPERTIES (" + ", ".join(f"'{k}'='{v}'" for k, v in properties.items()) + ")"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schemas.ddl(schema)}){form}{parts}{place}{props}")
+    if partition_by and not known:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
     return name
 
 
