@@ -56,12 +56,16 @@ def tumbling_candles(ticks: DataFrame, ticker: str = "id", ts: str = "event_time
         "open", "high", "low", "close", "volume", "tick_count", *any_of)
 
 
-def event_order_candles(ticks: DataFrame, ticker: str = "id") -> DataFrame:
-    """Candles whose open/close follow event time, ties broken by arrival."""
+def event_order() -> Column:
+    """One number that orders the ticks of a minute by event time, then by arrival."""
     second = F.pmod(F.unix_seconds("event_time"), F.lit(60)).cast("decimal(2,0)")
     arrival = arrival_order("kafka_ts", "record_id")  # stays below 10**34 either way
-    order = (second * F.lit("1" + "0" * 35).cast("decimal(36,0)") + arrival).cast("decimal(38,0)")
-    return tumbling_candles(ticks, ticker=ticker, order=order)
+    return (second * F.lit("1" + "0" * 35).cast("decimal(36,0)") + arrival).cast("decimal(38,0)")
+
+
+def event_order_candles(ticks: DataFrame, ticker: str = "id") -> DataFrame:
+    """Candles whose open/close follow event time, ties broken by arrival."""
+    return tumbling_candles(ticks, ticker=ticker, order=event_order())
 
 
 def partial_candles(ticks: DataFrame, width_us: int = MINUTE_US, ticker: str = "id") -> DataFrame:

@@ -678,8 +678,7 @@ def open_close_order_diff(spark: SparkSession, folder: str) -> DataFrame:
     """
     from ticklake.functions import candle
     ticks = decoded(spark, folder).where(F.col("event_time").isNotNull())
-    arrival = F.struct("kafka_ts", "record_id")
-    by_event = F.struct("event_time", "kafka_ts", "record_id")
+    arrival, by_event = candle_ops.arrival_order("kafka_ts", "record_id"), candle_ops.event_order()
     agg = ticks.groupBy(F.col("id").alias("ticker"),
                         F.date_trunc("minute", "event_time").cast("timestamp_ntz").alias("window_start")).agg(
         candle.first_by(F.col("price"), arrival).alias("arrival_open"),
