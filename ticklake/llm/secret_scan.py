@@ -22,13 +22,13 @@ CLASSES = {
     "hexadecimal": (r"^[0-9A-Fa-f-]+$", 3.0),
     "base64": (r"^[A-Za-z0-9+/_=-]+$", 3.7),
 }
-# Candidates that are no secrets: UUIDs, file and web paths, runs of one character, and counting sequences.
+# Candidates that are no secrets as a whole: UUIDs, and file and web paths.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    r"^/?([a-z0-9_-]+/){2,}[a-z0-9_-]*$",
-    r"(.)\1{7,}",
-    r"(?i)0123456789|abcdefghij|example|placeholder",
+    r"^/?[a-z0-9_-]+/[a-z0-9_-]+/[a-z0-9_/-]*$",
 )
+# Parts that make no secret: a candidate is judged by what stands before, between and after them.
+ALLOWED_PARTS = r"(?i)0123456789|abcdefghij|example|placeholder"
 
 
 def spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -59,9 +59,13 @@ def window_entropy(word: Column, window: int = WINDOW) -> Column:
 
     Counts are kept per character while the window slides: each step changes
     the count of the character that enters and of the one that leaves, and the
-    running sum of n*log2(n) with them.
+    running sum of n*log2(n) with them.  The work grows with the word's length.
     """
-    chars = F.split(word, "")
+    # As an argument of a lambda the characters are split once, not again for each place.
+    return F.element_at(F.transform(F.array(F.split(word, "")), lambda chars: _best_window(chars, window)), 1)
+
+
+def _best_window(chars: Column, window: int) -> Column:
     term = lambda n: F.when(n > 1, n * F.log2(n)).otherwise(0.0)
     zero = F.struct(F.create_map().cast("map<string,int>").alias("counts"), F.lit(0.0).alias("sum"),
                     F.lit(0.0).alias("best"))
@@ -79,11 +83,14 @@ def window_entropy(word: Column, window: int = WINDOW) -> Column:
         counts, total = (F.when(same, state["counts"]).otherwise(moved), F.when(same, state["sum"]).otherwise(total))
         bits = F.when(i >= window - 1, F.lit(log2(window)) - total / window).otherwise(0.0)
         return F.struct(counts.alias("counts"), total.alias("sum"), F.greatest(state["best"], bits).alias("best"))
-    return F.aggregate(F.sequence(F.lit(0), F.length(word) - 1), zero, step, lambda s: s["best"])
+    return F.aggregate(F.sequence(F.lit(0), F.size(chars) - 1), zero, step, lambda s: s["best"])
 
 
 def is_secret_like(word: Column) -> Column:
-    """Whether a candidate has letters and digits, enough entropy for its class, and is not allowed."""
+    """Whether a candidate has letters and digits, enough entropy for its class, and is not allowed.
+
+    ``ALLOWED_PARTS`` are cut out first; one of the pieces left must reach the entropy.
+    """
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | word.rlike(pattern)
@@ -91,7 +98,9 @@ def is_secret_like(word: Column) -> Column:
     for alphabet, bits in reversed(CLASSES.values()):
         least = F.when(word.rlike(alphabet), F.lit(bits)).otherwise(least)
     mixed = word.rlike("[0-9]") & word.rlike("[A-Za-z]")
-    return F.when(mixed & ~allowed, window_entropy(word) >= least).otherwise(False)
+    pieces = F.filter(F.split(word, ALLOWED_PARTS), lambda piece: F.length(piece) >= WINDOW)
+    best = F.array_max(F.transform(pieces, lambda piece: window_entropy(piece)))
+    return F.when(mixed & ~allowed, F.coalesce(best >= least, F.lit(False))).otherwise(False)
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
