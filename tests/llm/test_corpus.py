@@ -67,3 +67,12 @@ def test_repeated_lines_exact_and_nearly(spark):
     assert got[1] == got[4] == got[5] == got[6] == [] and got[3] == [0]
     assert got[2] in ([], [1])  # near lines meet only if their SimHashes do
     assert line_dedup.drop_repeated_lines(documents(spark, odd_rows())).count() == len({i for i, _ in odd_rows()})
+
+
+def test_targets_out_of_reach_end_early_with_the_closest_rates(spark):
+    rows = spark.createDataFrame([(i, 10.0, [0.2, 0.8] if i % 2 else [0.9, 0.1]) for i in range(100)],
+                                 "doc_id bigint, tokens double, domains array<double>")
+    # At rates of 1 or more the first domain keeps 0.55 of the tokens; the closest rates lift only the second kind.
+    got = {r["doc_id"] % 2: r["rate"] for r in mixing.fit_rates(rows, [0.55, 0.85], floor=1.0).collect()}
+    best = 1 + (0.8 * 0.4) / (0.2 ** 2 + 0.8 ** 2) / 0.5
+    assert got[0] == 1.0 and abs(got[1] - best) < 0.01

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Mapping
+from math import hypot
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
@@ -59,6 +60,15 @@ def train_domains(rows: DataFrame, labels: DataFrame, id_col: str, label_col: st
     return LogisticRegression(regParam=1e-4, maxIter=60, family="multinomial").fit(train)
 
 
+def next_length(length: float, before: list[float] | None, gaps: list[float]) -> float:
+    """Barzilai-Borwein length of the next step, from the gaps before and after the last one; at least 1."""
+    if before is None:
+        return length
+    closed = [b - g for b, g in zip(before, gaps, strict=True)]
+    size = sum(c * c for c in closed)
+    return max(1.0, length * sum(b * c for b, c in zip(before, closed, strict=True)) / size) if size else 1.0
+
+
 def fit_rates(rows: DataFrame, targets: list[float], floor: float = 0.0, tolerance: float = 1e-4,
               steps: int = 60) -> DataFrame:
     """``rows(doc_id, tokens, domains)`` with ``rate``, fitted by projected gradient descent.
@@ -67,25 +77,43 @@ def fit_rates(rows: DataFrame, targets: list[float], floor: float = 0.0, toleran
     ``targets``, both as shares of all tokens, over rates of at least ``floor``
     (0 for plain nonnegative rates), starting from 1.  Each step sums one number
     per domain over all documents; a document's rate then moves along its own
-    domain probabilities.  Steps end when every domain is within ``tolerance``;
-    a target that they do not reach is logged.  Rates are folded from the gaps
-    of all steps, so plans stay as small as the first.
+    domain probabilities, by a length that follows from how far the last step
+    closed the gaps.  A step that closes nothing is taken back and tried once
+    more at length 1, which never widens the gaps.  Steps end when every domain
+    is within ``tolerance``, or when that second try gains nothing either: the
+    floor then keeps the rates from coming closer.  Targets that are missed are
+    logged.  Rates are folded from the gaps of all steps, so plans stay as small
+    as the first.
     """
     total = rows.agg(F.sum("tokens")).first()[0] or 1.0
-    rate, past = F.lit(1.0), []
+    domains = range(len(targets))
+    slope = lambda gap: sum((F.get("domains", F.lit(k)) * F.get(gap, F.lit(k)) for k in domains), F.lit(0.0))
+
+    def rate(past: list[list[float]]) -> Column:
+        return F.aggregate(F.from_json(F.lit(json.dumps(past)), "array<array<double>>"), F.lit(1.0),
+                           lambda r, gap: F.greatest(F.lit(floor), r - slope(gap)))
+
+    past, gaps, length, again = [], None, 1.0, False
     for _ in range(steps):
-        sums = rows.select(*[(F.col("tokens") * rate * F.get("domains", F.lit(k))).alias(f"d{k}")
-                             for k in range(len(targets))]).agg(*[F.sum(f"d{k}") for k in range(len(targets))]).first()
-        gaps = [(s or 0.0) / total - t for s, t in zip(sums, targets, strict=True)]
+        sums = rows.select(*[(F.col("tokens") * rate(past) * F.get("domains", F.lit(k))).alias(f"d{k}") for k in domains]
+                           ).agg(*[F.sum(f"d{k}") for k in domains]).first()
+        before, gaps = gaps, [(s or 0.0) / total - t for s, t in zip(sums, targets, strict=True)]
         if max(map(abs, gaps)) <= tolerance:
             break
-        past.append(gaps)
-        slope = lambda gap: sum((F.get("domains", F.lit(k)) * F.get(gap, F.lit(k)) for k in range(len(targets))), F.lit(0.0))
-        rate = F.aggregate(F.from_json(F.lit(json.dumps(past)), "array<array<double>>"), F.lit(1.0),
-                           lambda r, gap: F.greatest(F.lit(floor), r - slope(gap)))
+        if before and hypot(*gaps) > 0.999 * hypot(*before):
+            past.pop()
+            gaps, length = before, 1.0
+            if again:
+                break
+            again = True
+        else:
+            length, again = next_length(length, before, gaps), False
+        past.append([length * gap for gap in gaps])
     else:
-        log.warning("mixture rates: domains miss their targets by up to %.4f after %d steps", max(map(abs, gaps)), steps)
-    return rows.withColumn("rate", rate)
+        past.pop()  # nothing has measured yet what this step brings
+    if max(map(abs, gaps)) > tolerance:
+        log.warning("mixture rates: domains miss their targets by up to %.4f after %d steps", max(map(abs, gaps)), len(past))
+    return rows.withColumn("rate", rate(past))
 
 
 def mix(docs: DataFrame, labels: DataFrame, weights: Mapping[int, float], id_col: str = "doc_id",
