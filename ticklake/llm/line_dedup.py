@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticklake.llm.components import connected_components
 from ticklake.llm.simhash import block_keys
-from ticklake.session import materialize
+from ticklake.session import materialize, remove_own, stage
 
 DISTANCE = 3
 SIMILARITY = 0.8
@@ -50,9 +50,10 @@ def line_fingerprints(keyed: DataFrame) -> DataFrame:
 
 def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of ``pairs(a, b)`` of line hashes whose lines have an edit similarity of at least ``SIMILARITY``."""
-    pairs = materialize(pairs, "line-pairs")
+    spark = pairs.sparkSession
+    pairs, pairs_at = stage(pairs, "line-pairs")
     ends = pairs.select(F.col("a").alias("line_hash")).union(pairs.select("b")).distinct()
-    texts = materialize(texts.join(ends, "line_hash", "left_semi").select("line_hash", "plain").distinct(), "line-texts")
+    texts, texts_at = stage(texts.join(ends, "line_hash", "left_semi").select("line_hash", "plain").distinct(), "line-texts")
     both = pairs.join(texts.select(F.col("line_hash").alias("a"), F.col("plain").alias("pa")), "a").join(
         texts.select(F.col("line_hash").alias("b"), F.col("plain").alias("pb")), "b")
     longest = F.greatest(F.length("pa"), F.length("pb"))
@@ -60,7 +61,10 @@ def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     # The distance is searched only up to a bound: first a narrow one that most copies meet, then the whole allowance.
     near = both.where("abs(length(pa) - length(pb)) <= most AND (levenshtein(pa, pb, most div 10) >= 0 "
                       "OR levenshtein(pa, pb, most) >= 0)")
-    return materialize(near.select("a", "b"), "line-links")
+    links = materialize(near.select("a", "b"), "line-links")
+    for path in (pairs_at, texts_at):
+        remove_own(spark, path)
+    return links
 
 
 def line_links(marks: DataFrame, texts: DataFrame) -> DataFrame:
@@ -72,9 +76,13 @@ def line_links(marks: DataFrame, texts: DataFrame) -> DataFrame:
     few links each.  Then only pairs that are not connected yet are compared,
     so no link between groups is lost.
     """
-    keys = marks.select("line_hash", "fp", F.explode(block_keys(F.col("fp"), DISTANCE)).alias("key"))
+    spark = marks.sparkSession
+    # A key's number and its two block values, of at most 16 bits each, fit one BIGINT: rows stay narrow in shuffles.
+    packed = F.transform(block_keys(F.col("fp"), DISTANCE), lambda k: F.shiftleft(k["pair"].cast("bigint"), 32).bitwiseOR(
+        F.shiftleft(k["x"], 16)).bitwiseOR(k["y"]))
+    keys = marks.select("line_hash", "fp", F.explode(packed).alias("key"))
     busy = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    near = materialize(keys.join(busy, "key", "left_semi"), "line-blocks")
+    near, near_at = stage(keys.join(busy, "key", "left_semi"), "line-blocks")
     heads = near.groupBy("key").agg(F.array(*[
         F.min(F.struct(F.xxhash64("line_hash", F.lit(k)).alias("h"), F.col("line_hash").alias("a"), F.col("fp").alias("fa")))
         for k in range(HEADS)]).alias("heads"))
@@ -83,17 +91,21 @@ def line_links(marks: DataFrame, texts: DataFrame) -> DataFrame:
         F.col("line_hash").alias("b"), F.col("fp").alias("fb"), F.explode("heads").alias("head"))
     tried = tried.select("b", "fb", "head.a", "head.fa").where(close).where("a <> b").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    tried = materialize(tried.distinct(), "line-heads")
+    tried, tried_at = stage(tried.distinct(), "line-heads")
     links = alike(tried, texts)
 
     roots = connected_components(links).withColumnRenamed("node", "line_hash")
     grouped = near.join(roots, "line_hash", "left").withColumn("root", F.coalesce("root", "line_hash"))
     apart = grouped.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    rest = materialize(grouped.join(apart.select("key"), "key", "left_semi"), "line-blocks")
+    rest, rest_at = stage(grouped.join(apart.select("key"), "key", "left_semi"), "line-blocks")
+    remove_own(spark, near_at)
     left = rest.select("key", F.col("line_hash").alias("a"), F.col("fp").alias("fa"), F.col("root").alias("ra"))
     right = rest.select("key", F.col("line_hash").alias("b"), F.col("fp").alias("fb"), F.col("root").alias("rb"))
     pairs = left.join(right, "key").where("a < b AND ra <> rb").where(close).select("a", "b").distinct()
-    return links.union(alike(pairs.join(tried, ["a", "b"], "left_anti"), texts))
+    more = alike(pairs.join(tried, ["a", "b"], "left_anti"), texts)
+    for path in (tried_at, rest_at):
+        remove_own(spark, path)
+    return links.union(more)
 
 
 def line_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 3) -> DataFrame:
@@ -108,11 +120,13 @@ def line_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     is first per (id, line number).
     """
     rows = lines_of(docs, id_col, text_col).where(F.size(F.split("plain", " ")) >= least)
-    keyed = materialize(rows.select("doc_id", "line_no", F.xxhash64("plain").alias("line_hash"), "plain"), "lines")
-    marks = materialize(line_fingerprints(keyed), "line-fingerprints")
+    keyed, keyed_at = stage(rows.select("doc_id", "line_no", F.xxhash64("plain").alias("line_hash"), "plain"), "lines")
+    marks, marks_at = stage(line_fingerprints(keyed), "line-fingerprints")
     roots = connected_components(line_links(marks, keyed)).withColumnRenamed("node", "line_hash")
     lines = materialize(keyed.select("doc_id", "line_no", "line_hash").join(roots, "line_hash", "left").select(
         "doc_id", "line_no", F.coalesce("root", "line_hash").alias("group_id")), "line-groups")
+    for path in (keyed_at, marks_at):
+        remove_own(docs.sparkSession, path)
     firsts = lines.groupBy("group_id").agg(F.min(F.struct("doc_id", "line_no")).alias("one"))
     return lines.join(firsts, "group_id").select(
         "doc_id", "line_no", "group_id", F.struct("doc_id", "line_no").eqNullSafe(F.col("one")).alias("first"))
