@@ -28,7 +28,7 @@ from ticklake.session import materialize
 
 EXACT_BELOW = 5_000
 
-def _canonical(field: T.StructField) -> Column:
+def canonical(field: T.StructField) -> Column:
     c = F.col(f"`{field.name}`")
     if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
         c = F.when(c == 0, F.lit(0.0)).otherwise(c)
@@ -57,7 +57,7 @@ def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFram
     """Exact distinct non-NULL values per column: (column_name, distinct_count)."""
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
     pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), _canonical(f).alias("v")) for f in fields])).alias("_p"))
+        F.struct(F.lit(f.name).alias("column_name"), canonical(f).alias("v")) for f in fields])).alias("_p"))
     pairs = pairs.select("_p.column_name", "_p.v").where(F.col("v").isNotNull())
     return (pairs.distinct().groupBy("column_name")
             .agg(F.count(F.lit(1)).alias("distinct_count")))

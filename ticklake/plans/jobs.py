@@ -18,7 +18,19 @@ from pyspark.sql import types as T
 
 from ticklake import schemas
 from ticklake.operators import candles as candle_ops
-from ticklake.operators import dedup, history, indicators, models, profile, quality, temporal, validation
+from ticklake.operators import (
+    daily_profile,
+    dedup,
+    history,
+    indicators,
+    lineage,
+    market,
+    models,
+    profile,
+    quality,
+    temporal,
+    validation,
+)
 from ticklake.plans import layers
 from ticklake.session import checkpoint_root, materialize, pin_utc, scratch_dir
 from ticklake.sources import landing, tables
@@ -192,6 +204,14 @@ def bronze_partitioned_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(target)
 
 
+def bronze_time_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Candles that gain ticks once event times sent in milliseconds or microseconds are repaired in Bronze."""
+    bronze = layers.create_dated_bronze(spark, unique_table_name("bronze", "stock_ticks_repaired"))
+    stored = bronze_table(spark, folder).withColumn("ingest_date", F.to_date("ingested_at"))
+    common.insert_overwrite_partitions(stored, bronze)
+    return layers.repair_event_times(spark, bronze, unique_table_name("gold", "stock_ohlcv_1m_repaired"))
+
+
 def bronze_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     """Stored Bronze rows, and the landed records with the fields that newer producers add, in one table."""
     target = unique_table_name("bronze", "stock_ticks_wider")
@@ -285,6 +305,18 @@ def gold_candles_stream(spark: SparkSession, folder: str) -> DataFrame:
     return gold_stream.read_candles(spark, paths)
 
 
+def gold_history_then_live(spark: SparkSession, folder: str) -> DataFrame:
+    """Candles of the topic's history in batch, then the live stream into the same table from the split instant on."""
+    base, split = _stream_dirs(spark, "gold-live"), _instant(SPLIT_INSTANT)
+    paths = gold_stream.GoldStreamPaths(f"{base}/checkpoint", f"{base}/candles", f"{base}/late")
+    target = unique_table_name("gold", "stock_ohlcv_1m_live")
+    past = materialize(landing.decode_ticks(messages(spark, folder).where(F.col("kafka_ts") < split)), "history-ticks")
+    gold_stream.start_from_history(spark, past, paths, target)
+    live = landing.read_message_stream(spark, folder).where(F.col("kafka_ts") >= split)
+    common.run_to_end(gold_stream.start_gold_stream(spark, live, paths, trigger="available-now", target=target))
+    return spark.table(target).select(*schemas.GOLD_COLUMNS)
+
+
 def stream_late_side_output(spark: SparkSession, folder: str) -> DataFrame:
     """The Gold stream's side table of ticks dropped as late."""
     base = _stream_dirs(spark, "gold-stream-late")
@@ -421,6 +453,23 @@ def table_profile_approx(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def table_profile_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Column profiles of the three tables as of each day, merged from what every day added."""
+    sources = [(landing.TICK_MESSAGES, messages(spark, folder), "kafka_ts"),
+               (STOCK_TICKS, bronze_table(spark, folder), "ingested_at"),
+               (STOCK_OHLCV, stored_candles(spark, folder), "window_start")]
+    parts = []
+    for name, source, time_column in sources:
+        stored = daily_profile.profile_days(spark, source, time_column, unique_table_name("profiles", name))
+        parts.append(daily_profile.profile_by_day(spark.table(stored), name, source.schema))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def message_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed record with its fate and the candle that it, or the record kept in its place, counts in."""
+    return lineage.message_lineage(messages(spark, folder))
+
+
 def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Per ticker and minute: raw rows, distinct seconds and stored candle counts."""
     bronze = bronze_table(spark, folder).where(F.col("event_time").isNotNull())
@@ -594,6 +643,16 @@ def rolling_volatility_30m(spark: SparkSession, folder: str) -> DataFrame:
     return indicators.rolling_volatility(indicators.minute_returns(_clean_candles(spark, folder)), 30)
 
 
+def moving_average_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ticker and day: holding above the 20-candle average against holding all day."""
+    return market.average_backtest(stored_candles(spark, folder))
+
+
+def market_index_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Equal-weighted index of all tickers per minute."""
+    return market.market_index(stored_candles(spark, folder))
+
+
 def moving_average_20(spark: SparkSession, folder: str) -> DataFrame:
     """Mean close over each candle and up to 19 before it that day."""
     return indicators.moving_average(_clean_candles(spark, folder), 20)

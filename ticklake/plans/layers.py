@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from ticklake import schemas
 from ticklake.functions import decode
-from ticklake.operators import candles, dedup
+from ticklake.operators import candles, dedup, repair
 from ticklake.session import materialize, stage
 from ticklake.sources import landing, tables
 from ticklake.streaming import common
@@ -259,3 +259,29 @@ def replace_minutes(spark: SparkSession, table: str, fresh: DataFrame) -> None:
     kept = stored.join(keys, on, "left_anti")
     merged = kept.unionByName(fresh)
     common.insert_overwrite_partitions(merged.select(*spark.table(table).columns), table)
+
+
+# ---------------------------------------------------------------- repairs
+
+def create_dated_bronze(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """A Bronze table partitioned by the UTC date of ingestion, which no repair of a row changes."""
+    schema = T.StructType([*schemas.BRONZE.fields, T.StructField("ingest_date", T.DateType())])
+    return tables.create_table(spark, name, schema, root, partition_by=["ingest_date"], properties={"layer": "bronze"})
+
+
+def repair_event_times(spark: SparkSession, bronze: str, gold: str) -> DataFrame:
+    """Recover event times sent in milliseconds or microseconds, and the candles that lacked those ticks.
+
+    ``bronze`` is a table of :func:`create_dated_bronze`; only the dates that
+    hold such a tick are rewritten.  Gold is brought up to date first, so a
+    run that breaks off in between finds the same ticks again.  Returns the
+    affected candles with ``recovered``, the ticks each one gained.
+    """
+    repaired = repair.with_repaired_times(spark.table(bronze))
+    fresh = materialize(repair.recovered_candles(repaired), "repaired-candles")
+    create_dated_gold(spark, gold)
+    replace_minutes(spark, gold, fresh)
+    dates = repaired.where("repaired").select("ingest_date")
+    touched = common.touched_partitions(repaired, dates, "ingest_date")
+    common.insert_overwrite_partitions(touched.drop("repaired"), bronze)
+    return fresh

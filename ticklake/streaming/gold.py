@@ -175,6 +175,33 @@ def start_gold_stream(spark: SparkSession, records: DataFrame, paths: GoldStream
     return common.start_without_idle_batches(spark, common.with_trigger(writer, trigger))
 
 
+# The batch id under which the state that history leaves is stored: before any batch of the stream.
+HISTORY = -1
+
+
+def start_from_history(spark: SparkSession, ticks: DataFrame, paths: GoldStreamPaths, target: str,
+                       delay: str = "10 seconds", width: str = "1 minute") -> None:
+    """Write the candles of past ``ticks`` in batch, and hand over what is open to a stream that has not started yet.
+
+    The ticks' largest event time leaves a watermark.  Windows that end by then
+    are past: all their ticks count, late ones too, and ``target`` gains their
+    candles.  The others become the first state of the stream on ``paths``,
+    which then takes the ticks that arrived afterwards.  Running this again
+    changes nothing.
+    """
+    width_us = timefn.parse_duration(width)
+    windows = materialize(partial_candles(ticks, width_us), "history-windows")
+    newest = ticks.agg(F.max(F.unix_micros("event_time"))).first()[0]
+    layers.create_dated_gold(spark, target)
+    if newest is None:
+        return
+    past = F.col("start_us") + F.lit(width_us) <= F.lit(newest - timefn.parse_duration(delay))
+    layers.add_candles(spark, target, finished_candles(windows.where(past), F.lit(width_us)))
+    common.overwrite_partitions(windows.where(~past).withColumn("batch_id", F.lit(HISTORY)), paths.state, ["batch_id"])
+    meta = spark.createDataFrame([(newest, HISTORY)], _META_SCHEMA)
+    common.overwrite_partitions(meta, paths.meta, ["batch_id"])
+
+
 def read_candles(spark: SparkSession, paths: GoldStreamPaths) -> DataFrame:
     """Candles written so far, in the Gold column order."""
     df = common.read_or_none(spark, paths.candles)
