@@ -19,3 +19,11 @@ def test_streams_read_a_topic_stored_as_a_folder(spark, tmp_path, job):
     expected = job(spark, table_folder("sf0.001")).drop("ingested_at")
     assert expected.count() > 0
     assert_same_rows(got, expected.collect())
+
+
+@pytest.mark.parametrize("job", [jobs.stream_gold_from_silver, jobs.silver_dedup_stream])
+def test_streams_read_bronze_stored_as_a_folder(spark, tmp_path, job):
+    got = job(spark, _as_folder(spark, tmp_path, "stock_ticks"))
+    expected = job(spark, table_folder("sf0.001"))
+    assert expected.count() > 0
+    assert_same_rows(got, expected.collect())
