@@ -1,6 +1,8 @@
 import datetime as dt
 import uuid
 
+from pyspark.sql import functions as F
+
 from support import assert_same_rows, table_folder
 from ticklake import schemas
 from ticklake.__main__ import main
@@ -72,3 +74,11 @@ def test_command_line_chains_bronze_and_silver_streams(spark, tmp_path):
           "--available-now"])
     keys = spark.table(bronze).select("id", "raw_timestamp").distinct().count()
     assert spark.table(silver).count() == keys > 0
+
+
+def test_parts_of_the_topic_stay_small_as_it_grows(spark):
+    tables_of = lambda splits: spark.range(0, 40 * splits, numPartitions=splits).select(
+        (F.col("id") % 30).alias("record_id"), F.lit("x").alias("value"))
+    few, many = (landing.unique_records(tables_of(splits)) for splits in (2, 6))
+    assert few.count() == many.count() == 30
+    assert many.rdd.getNumPartitions() == 3 * few.rdd.getNumPartitions()
