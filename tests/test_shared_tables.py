@@ -185,3 +185,16 @@ def test_a_correction_in_silver_changes_its_candle(spark, tmp_path):
             spark, str(tmp_path / "changes"), silver, target, str(tmp_path / "g"), trigger="available-now"))
         got = spark.table(target).collect()
         assert [(r["open"], r["high"], r["close"], r["tick_count"]) for r in got] == [expected]
+
+
+def test_runs_by_date_read_the_topic_once_and_count_as_single_runs_do(spark, monkeypatch):
+    landed = jobs.messages(spark, table_folder("odd"))
+    days = sorted(r[0] for r in landed.select(F.to_date("kafka_ts")).distinct().collect())[:3]
+    chosen = landed.where(F.to_date("kafka_ts").isin(days))
+    single, by_date = ([_name(s) for s in ("bronze", "silver", "gold")] for _ in range(2))
+    expected = [layers.run_medallion_for_date(spark, chosen, day, *single) for day in days]
+    decode, calls = layers.landing.decode_ticks, []
+    monkeypatch.setattr(layers.landing, "decode_ticks", lambda *args: calls.append(1) or decode(*args))
+    assert layers.run_medallion_by_date(spark, chosen, *by_date) == expected
+    assert len(calls) == 1
+    assert_same_rows(spark.table(by_date[2]), spark.table(single[2]).collect())
