@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import pytest
+import xxhash
 from corpora import words
 
 from ticklake.llm import line_dedup
@@ -45,3 +46,33 @@ def test_crowds_of_near_lines_connect_as_all_pairs_do(spark, monkeypatch, heads)
     assert len(set(root)) < len(lines) - 20
     for a, b in combinations(range(len(lines)), 2):
         assert (got.get(a, a) == got.get(b, b)) == (root[a] == root[b]), (a, b)
+
+
+def _signed(bits):
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
+def test_fingerprints_hold_the_majority_of_word_hashes_at_every_length(spark):
+    lines = [" ".join(words(i, n)) for i, n in enumerate((3, 4, 127, 128, 255, 300, 32767, 32768))] + ["of " * 126 + "of"]
+    texts = spark.createDataFrame(list(enumerate(lines)) * 2, "line_hash bigint, plain string")
+    got = {r["line_hash"]: r["fp"] for r in line_dedup.line_fingerprints(texts).collect()}
+    for i, line in enumerate(lines):
+        hashes = [xxhash.xxh64_intdigest(w, 42) for w in line.split(" ")]
+        assert got[i] == _signed(sum(1 << k for k in range(64) if 2 * sum(h >> k & 1 for h in hashes) > len(hashes))), i
+
+
+@pytest.mark.parametrize("agree", [2, 3])
+def test_blocks_keep_near_lines_together_and_leave_out_chance_meetings(spark, agree):
+    rng = random.Random(7)
+    fps = [rng.getrandbits(64) for _ in range(200)]
+    near = [fp ^ sum(1 << k for k in rng.sample(range(64), 3)) for fp in fps]
+    apart = [rng.getrandbits(64) for _ in range(50)]
+    # Each of these shares its lower 40 bits with one of the former, but differs in all others.
+    chance = [fp ^ ((1 << 24) - 1 << 40) for fp in apart]
+    marks = spark.createDataFrame([(i, _signed(fp)) for i, fp in enumerate(fps + near + apart + chance)],
+                                  "line_hash bigint, fp bigint")
+    blocks = {}
+    for r in line_dedup.shared_blocks(marks, agree).collect():
+        blocks.setdefault(r["key"], set()).add(r["line_hash"])
+    assert all(any({i, i + 200} <= b for b in blocks.values()) for i in range(200))
+    assert not any(line >= 400 for b in blocks.values() for line in b)
