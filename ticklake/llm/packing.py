@@ -6,16 +6,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklake.llm.bpe import encoder
 from ticklake.llm.capacity import CapacityTree
+from ticklake.llm.token_ids import token_ids
 
 PACKED = ("input_ids binary, position_ids binary, cu_seqlens array<int>, doc_ids array<bigint>, "
           "pieces array<int>")
 # Tokens that one round of packing holds in memory.
 ROUND = 1 << 23
+# Bytes of text that are encoded at a time; a longer text is taken alone.
+SLICE = 12 << 20
 
 
 def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
@@ -75,17 +78,18 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, pad: int
                         ("doc_ids", pa.list_(pa.int64())), ("pieces", pa.list_(pa.int32()))])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoder(tokenizer)
-        kind = np.uint32 if bpe.wide else np.uint16
+        encode = token_ids(tokenizer)
         ids, owners, held = [], [], 0
 
         def packed() -> Iterator[pa.RecordBatch]:
-            rows = pa.table(pack(ids, owners, length, kind, pad), schema=schema)
+            rows = pa.table(pack(ids, owners, length, encode.kind, pad), schema=schema)
             yield from rows.to_batches(max_chunksize=2000)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                new = bpe.ids(part.column(1).to_pylist())
+            slices = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(), dtype=np.int64) // SLICE
+            borders = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), batch.num_rows]
+            for a, b in zip(borders, borders[1:]):
+                part = batch.slice(a, b - a)
+                new = encode(part.column(1))
                 ids += new
                 owners += part.column(0).to_pylist()
                 held += sum(map(len, new))
