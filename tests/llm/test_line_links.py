@@ -83,3 +83,34 @@ def test_lines_that_meet_under_many_keys_are_returned_once_a_first_block(spark):
     rows = [(3 * i + k, _signed(fp)) for i, fp in enumerate(rng.getrandbits(64) for _ in range(50)) for k in range(3)]
     got = line_dedup.shared_blocks(spark.createDataFrame(rows, "line_hash bigint, fp bigint")).collect()
     assert sorted(r["line_hash"] for r in got) == sorted([*range(150)] * 4) and len({r["key"] for r in got}) == 200
+
+
+def test_lines_that_only_share_a_frequent_word_are_not_compared(spark, monkeypatch):
+    rng = random.Random(3)
+    # One word holds the majority, so all fingerprints are equal; each length is over 1.25 times the one before.
+    lines = [" ".join(["the"] * (n + 1) + words(rng.random(), n)) for n in (4, 8, 16, 32, 62)]
+    lines += [lines[-1].replace("the", "teh", 1), lines[-1] + " end"]
+    texts = spark.createDataFrame(list(enumerate(lines)), "line_hash bigint, plain string")
+    compared, alike = [], line_dedup.alike
+
+    def counted(pairs, texts):
+        compared.extend((r["a"], r["b"]) for r in pairs.collect())
+        assert {r["line_hash"] for r in texts.collect()} == {4, 5, 6}
+        return alike(pairs, texts)
+    monkeypatch.setattr(line_dedup, "alike", counted)
+    links = line_dedup.line_links(line_dedup.line_fingerprints(texts), texts)
+    assert {r["root"] for r in connected_components(links).collect()} <= {4, 5, 6} and links.count() >= 2
+    assert set(compared) <= {(4, 5), (4, 6), (5, 6)}
+
+
+def test_edits_by_pieces_are_never_fewer_than_the_edit_distance(spark):
+    rng, rows = random.Random(9), [("", ""), ("", "a b"), ("a b", "")]
+    for n in (5, 40, 90):
+        line = words(n, n)
+        changed = line.copy()
+        changed.insert(rng.randrange(n), "new")
+        rows += [(" ".join(line), " ".join(changed)), (" ".join(line), " ".join(words(n + 1, n + 3)))]
+    pairs = spark.createDataFrame(rows, "a string, b string")
+    got = pairs.select("a", "b", line_dedup._piece_edits("a", "b").alias("edits")).collect()
+    assert all(r["edits"] >= _edits(r["a"], r["b"]) for r in got)
+    assert all(r["edits"] <= 4 * (len(r["a"]) // line_dedup.PIECE + 1) * 2 for r in got if " new" in r["b"])
